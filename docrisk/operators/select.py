@@ -65,8 +65,13 @@ def variance_report(rows: DataFrame, features: list[str] = S.FEATURES) -> DataFr
         .when(F.col("variance") <= 1e-3, "low")
         .otherwise("ok")
     )
+    # Variances equal in exact arithmetic can differ in the last bits; ranking on
+    # 12 significant digits lets such ties fall to the feature name.
+    v = F.col("variance")
+    exponent = F.when(v > 0, F.floor(F.log10(v)))
+    digits = F.when(v > 0, F.rint(v / F.pow(F.lit(10.0), exponent - 11))).otherwise(v)
     # A window over one row per feature (the report itself), not over data rows.
-    order = Window.orderBy(F.col("variance").asc_nulls_first(), F.col("feature"))
+    order = Window.orderBy(v.isNotNull(), exponent.asc_nulls_first(), digits, F.col("feature"))
     return m.select("feature", "variance", status.alias("status"), F.row_number().over(order).alias("rank"))
 
 

@@ -224,7 +224,9 @@ def variance_report(spark: SparkSession, tables: str) -> DataFrame:
 
 VARIANCE_REPORT_SQL = with_(SAMPLES_CTE, long_cte("lg", "samples", [])) + (
     "SELECT feature, variance, CASE WHEN variance IS NULL OR variance <= 1e-9 THEN 'zero' WHEN variance <= 1e-3 THEN 'low' ELSE 'ok' END AS status, "
-    "CAST(row_number() OVER (ORDER BY variance ASC NULLS FIRST, feature) AS INTEGER) AS rank FROM (SELECT feature, var_samp(value) AS variance FROM lg GROUP BY feature)"
+    "CAST(row_number() OVER (ORDER BY variance IS NOT NULL, CASE WHEN variance > 0 THEN floor(log10(variance)) END ASC NULLS FIRST, "
+    "CASE WHEN variance > 0 THEN round(variance / pow(10.0, floor(log10(variance)) - 11)) ELSE variance END, feature) AS INTEGER) AS rank "
+    "FROM (SELECT feature, var_samp(value) AS variance FROM lg GROUP BY feature)"
 )
 
 
