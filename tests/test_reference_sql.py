@@ -7,6 +7,7 @@ import pytest
 from docrisk.plans import audits as A
 from docrisk.plans import datasets as D
 from docrisk.plans import evaluation as E
+from docrisk.plans import neighbours as NB
 from tests.oracle import compare
 
 CASES = [
@@ -58,6 +59,7 @@ CASES = [
     ("low_cardinality_modes", A.low_cardinality_modes, A.LOW_CARDINALITY_MODES_SQL, ["feature"]),
     ("threshold_rule_accuracy", A.threshold_rule_accuracy, A.THRESHOLD_RULE_ACCURACY_SQL, []),
     ("leakage_audit", A.leakage_audit, A.LEAKAGE_AUDIT_SQL, ["feature"]),
+    ("knn_classify", NB.knn_classify, NB.KNN_CLASSIFY_SQL, ["sample_id"]),
 ]
 
 
