@@ -7,13 +7,16 @@ and fold assignments use the seeded key hash, so they are stable across runs.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
 from docrisk.functions.columns import hash_unit
 from docrisk.operators import models as M
-from docrisk.operators import prepare, split
+from docrisk.operators import prepare, shapley, split
+from docrisk.session import scratch_dir
 from docrisk.sources.tables import read_samples
 
 FOLD_TREES = 100
@@ -72,16 +75,33 @@ def validation_flag(seed: int = 42, lo: float = 0.2, hi: float = 0.3):
     return (u >= lo) & (u < hi)
 
 
-def fit_boosted(spark: SparkSession, tables: str) -> DataFrame:
+def _boosted_model(spark: SparkSession, tables: str):
     """Boosted trees: 100 rounds, rate 0.1, depth 3, row sampling 0.8, feature
     sampling 0.8, early stopping on the next hash decile of training rows."""
     rows = model_rows(spark, tables).withColumn("is_valid", validation_flag())
     train, test = _train_test(rows)
     tr = M.assemble(train, S.FEATURES).cache()
-    model = M.boosted(100, 0.1, 3, 0.8, "0.8", validation_col="is_valid").fit(tr)
+    return M.boosted(100, 0.1, 3, 0.8, "0.8", validation_col="is_valid").fit(tr), rows, test
+
+
+def fit_boosted(spark: SparkSession, tables: str) -> DataFrame:
+    """The boosted model of ``_boosted_model`` scored on the test rows."""
+    model, _, test = _boosted_model(spark, tables)
     return M.scored(model, M.assemble(test, S.FEATURES))
 
 
+def shap_attributions(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Exact path-dependent Shapley attributions of the boosted model's raw
+    margin for every model row, written as (sample_id, feature, value) under
+    ``out``; returns the features ranked by mean absolute attribution."""
+    model, rows, _ = _boosted_model(spark, tables)
+    out = out or scratch_dir(spark, f"shap-{uuid.uuid4().hex[:12]}")
+    model.write().overwrite().save(f"{out}/model")
+    leaves = shapley.ensemble_leaves(spark, f"{out}/model", list(model.treeWeights))
+    shapley.attributions(rows, leaves, S.FEATURES, S.KEY).write.mode("overwrite").parquet(f"{out}/attributions")
+    return shapley.ranking(spark.read.parquet(f"{out}/attributions"), S.FEATURES)
+
+
 def fit_gaussian_nb(spark: SparkSession, tables: str) -> DataFrame:
     train, test = _train_test(model_rows(spark, tables))
     return M.gaussian_nb(train, test, S.FEATURES)
