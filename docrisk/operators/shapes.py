@@ -41,18 +41,22 @@ def running_totals(
     order: str,
     sums: list[str],
     ranges: int = DEFAULT_RANGES,
+    tiebreak: list[str] | None = None,
 ) -> DataFrame:
     """Adds ``<s>_cum``: the inclusive running sum of each column in ``sums``
-    over ascending ``order`` within ``group``. ``order`` must be unique within a
-    group (as it is on counts). Exact; never a single-partition window.
+    over ascending ``order`` (then ``tiebreak``) within ``group``. The ordering
+    must be unique within a group (as ``order`` is on counts). Ranges are cut
+    on ``order`` alone, so equal values share a range. Exact; never a
+    single-partition window.
     """
+    tiebreak = tiebreak or []
     probs = [i / ranges for i in range(1, ranges)]
     bounds = df.groupBy(*group).agg(F.percentile_approx(order, probs, 1000).alias("_bounds"))
     # One small array per group: its size is bounded by the number of groups.
     banded = df.join(F.broadcast(bounds), group, "left").withColumn(
         "_range", F.coalesce(F.size(F.filter("_bounds", lambda b: b < F.col(order))), F.lit(0))
     ).drop("_bounds")
-    within = Window.partitionBy(*group, "_range").orderBy(order).rowsBetween(
+    within = Window.partitionBy(*group, "_range").orderBy(order, *tiebreak).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     inner = banded.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
-from docrisk.operators import audit, profile, select, tests
+from docrisk.operators import audit, clean, information, profile, select, tests
 from docrisk.operators.prepare import zero_filled
 from docrisk.plans.datasets import CUTOFF, feature_caps, labelled_samples, samples, training_rows
 from docrisk.plans.sqlparts import (
@@ -314,6 +314,13 @@ def mutual_information(spark: SparkSession, tables: str) -> DataFrame:
     return tests.mutual_information(_lab(spark, tables))
 
 
+def mutual_information_knn(spark: SparkSession, tables: str) -> DataFrame:
+    """Information each feature shares with the label by the 3-nearest-neighbour
+    estimator for continuous values; missing values take the feature's median."""
+    rows = clean.impute_median(_lab(spark, tables).select(S.KEY, S.LABEL, *S.FEATURES), S.FEATURES)
+    return information.knn_mutual_information(rows, S.FEATURES, S.KEY, S.LABEL, k=3)
+
+
 MUTUAL_INFORMATION_SQL = with_(
     SAMPLES_CTE,
     LABELLED_CTE,

@@ -52,3 +52,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A sub-folder of the checkpoint folder for tables a job writes for itself."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def materialize(df):
+    """A reliable checkpoint of ``df`` in the checkpoint folder: cuts the lineage
+    of a result that several later steps read, and survives lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
