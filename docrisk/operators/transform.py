@@ -121,13 +121,14 @@ def minmax_scale(df: DataFrame, features: list[str] = S.FEATURES, key: str = S.K
     return df.select(key, *exprs).unpivot([key], features, "feature", "value")
 
 
-def model_vector(df: DataFrame, spec: list[tuple[str, float]], key: str = S.KEY) -> DataFrame:
-    """(key, features array<double>) of log1p(min(coalesce(x, 0), cap)) in the order of ``spec``."""
+def model_vector(df: DataFrame, spec: list[tuple[str, float | None]], key: str = S.KEY) -> DataFrame:
+    """(key, features array<double>) of log1p(min(coalesce(x, 0), cap)) in the order of ``spec``;
+    a feature whose cap is None is only logged."""
     vals = []
     for f, cap in spec:
         x = F.coalesce(F.col(f).cast("double"), F.lit(0.0))
         x = F.when(F.isnan(x), F.lit(0.0)).otherwise(x)
-        vals.append(F.log1p(F.when(x > F.lit(cap), F.lit(cap)).otherwise(x)))
+        vals.append(F.log1p(x if cap is None else F.when(x > F.lit(cap), F.lit(cap)).otherwise(x)))
     return df.select(key, F.array(*vals).alias("features"))
 
 

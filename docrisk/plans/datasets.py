@@ -7,6 +7,8 @@ in DuckDB SQL over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +47,11 @@ def feature_caps(spark: SparkSession, tables: str) -> dict[str, float]:
     return {r["feature"]: float(r["cap"]) for r in rows}
 
 
-def model_spec(spark: SparkSession, tables: str) -> list[tuple[str, float]]:
-    """(feature, cap) of the model's inputs in model-position order."""
+def model_spec(spark: SparkSession, tables: str) -> list[tuple[str, float | None]]:
+    """(feature, cap) of the model's inputs in model-position order; a missing
+    cap (NULL or NaN) is None and leaves that feature uncapped."""
     rows = read_feature_spec(spark, tables).filter(F.col("fate") == "model").orderBy("model_position").collect()
-    return [(r["feature"], float(r["cap"])) for r in rows]
+    return [(r["feature"], None if r["cap"] is None or math.isnan(r["cap"]) else float(r["cap"])) for r in rows]
 
 
 # --- de-duplication ---------------------------------------------------------
