@@ -19,8 +19,8 @@ from docrisk.sources.tables import read_scores
 
 SCORED_CTE = (
     "scored AS (SELECT l.sample_id, l.model_name, l.scored_at, l.score, s.label FROM ("
-    "SELECT sample_id, model_name, arg_max(scored_at, (scored_at, score_id)) AS scored_at, arg_max(score, (scored_at, score_id)) AS score "
-    "FROM model_scores GROUP BY sample_id, model_name) l JOIN (SELECT DISTINCT sample_id, label FROM samples) s USING (sample_id) "
+    "SELECT sample_id, model_name, scored_at, score FROM model_scores "
+    "QUALIFY row_number() OVER (PARTITION BY sample_id, model_name ORDER BY scored_at DESC, score_id DESC) = 1) l JOIN (SELECT DISTINCT sample_id, label FROM samples) s USING (sample_id) "
     "WHERE l.score IS NOT NULL AND s.label IS NOT NULL)"
 )
 SCORED = with_(SAMPLES_CTE, SCORED_CTE)

@@ -68,8 +68,6 @@ def test_matches_reference_sql(spark, tables, name, job, sql, key):
     compare(job(spark, tables), sql, tables, key)
 
 
-
-
 SCORE_CASES = [
     ("confusion_metrics", E.confusion_metrics, E.CONFUSION_METRICS_SQL, ["model_name"]),
     ("evaluate_deployed_models", E.evaluate_deployed_models, E.EVALUATE_DEPLOYED_MODELS_SQL, ["model_name"]),
@@ -85,3 +83,9 @@ SCORE_CASES = [
 @pytest.mark.parametrize("name,job,sql,key", SCORE_CASES, ids=[c[0] for c in SCORE_CASES])
 def test_score_jobs_match_reference_sql(spark, tables, name, job, sql, key):
     compare(job(spark, tables), sql, tables, key)
+
+
+@pytest.mark.parametrize("name,job,sql,key", CASES + SCORE_CASES, ids=[c[0] for c in CASES + SCORE_CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd_tables, name, job, sql, key):
+    """The same statements on the small tables with NULLs, copies and NULL latest scores."""
+    compare(job(spark, odd_tables), sql, odd_tables, key)
