@@ -19,7 +19,6 @@ BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 1024
 
 _BASE = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
 _BYTE_VALUES = np.random.default_rng(20240101).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 SPACE = np.zeros(256, bool)
@@ -46,6 +45,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The value that ``mix`` turned into ``x``."""
+    x = x ^ (x >> np.uint64(31)) ^ (x >> np.uint64(62))
+    x = x * np.uint64(pow(0x94D049BB133111EB, -1, 1 << 64))
+    x = x ^ (x >> np.uint64(27)) ^ (x >> np.uint64(54))
+    x = x * np.uint64(pow(0xBF58476D1CE4E5B9, -1, 1 << 64))
+    return x ^ (x >> np.uint64(30)) ^ (x >> np.uint64(60))
+
+
 class Spans:
     """Constant-time hashes of any byte span of one buffer."""
 

@@ -11,8 +11,10 @@ from docrisk.llm.leaks import find_leaks
 from docrisk.llm.licences import scan_licences
 from docrisk.llm.mixing import mix_sources
 from docrisk.llm.quality import score_quality
+from docrisk.llm.repeats import remove_repeats
 from docrisk.llm.sharding import shard_documents
 from docrisk.llm.similar import link_similar
+from docrisk.llm.wordmodel import fit_words, score_texts
 
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,3 +77,18 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     return mix_sources(_documents(spark, tables)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source"
     )
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere too."""
+    return remove_repeats(_documents(spark, tables)).drop("kept")
+
+
+def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document; a fifth of the documents is held out from learning."""
+    docs = _documents(spark, tables).select("doc_id", "text")
+    model = fit_words(docs.filter(_fold(5) != 1))
+    return score_texts(docs, model).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.words.total).cast("long").alias("train_tokens"), "base_score", "score",
+    )
