@@ -30,8 +30,7 @@ COVER = [0, 1, 3, 16, 23, 28, 42, 76, 82, 86, 119, 137, 154, 175]
 # Bytes that two equal strings share after the offset that puts both into the cover.
 NAMED = LENGTH - PERIOD + 1
 
-_COVERED = np.zeros(PERIOD, bool)
-_COVERED[COVER] = True
+PROBE = 64
 
 
 def _samples(offsets: np.ndarray) -> np.ndarray:
@@ -54,12 +53,30 @@ def _near(samples: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.cumsum(marks))
 
 
-def _repeatable(data: np.ndarray, offsets: np.ndarray, names: KeyTable) -> tuple[np.ndarray, np.ndarray]:
-    """(starts, hashes) of the strings that may repeat."""
+def _repeatable(data: np.ndarray, offsets: np.ndarray, names: KeyTable) -> tuple[Spans, np.ndarray]:
+    """Hashes of the texts' spans, and the starts of the strings that may repeat."""
     spans, samples = Spans(data), _samples(offsets)
     twice = names.find_each(spans.hash(samples, samples + NAMED))[:, 0] > 1
-    starts = _near(samples[twice], offsets)
-    return starts, spans.hash(starts, starts + LENGTH)
+    return spans, _near(samples[twice], offsets)
+
+
+def _repeated(spans: Spans, starts: np.ndarray, strings: KeyTable) -> np.ndarray:
+    """Starts of repeated strings that together cover what all of them cover.
+
+    Of two repeated strings that touch, those between add nothing, so every
+    ``PROBE``-th string is looked up first, and the others only where needed.
+    """
+
+    def twice(some: np.ndarray) -> np.ndarray:
+        return strings.find_each(spans.hash(some, some + LENGTH))[:, 0] > 1
+
+    probes = starts[::PROBE]
+    hit = twice(probes)
+    touching = hit[:-1] & hit[1:] & (np.diff(probes) <= LENGTH)
+    needed = np.repeat(~np.append(touching, False), PROBE)[: len(starts)]
+    needed[::PROBE] = False
+    rest = starts[needed]
+    return np.concatenate([probes[hit], rest[twice(rest)]])
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -83,15 +100,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     def whole(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, None]]:
         for _, _, data, offsets in blocks(batch.column(0)):
-            yield _repeatable(data, offsets, names)[1], None
+            spans, starts = _repeatable(data, offsets, names)
+            yield spans.hash(starts, starts + LENGTH), None
 
     strings = count_keys(rows.select("text"), whole, bits, least=2)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, offsets in blocks(batch.column("text")):
-                starts, hashes = _repeatable(data, offsets, names)
-                starts = starts[strings.find_each(hashes)[:, 0] > 1]
+                starts = _repeated(*_repeatable(data, offsets, names), strings)
                 marks = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + LENGTH, minlength=len(data) + 1)
                 gone = np.cumsum(marks[: len(data)]) > 0
                 opens = gone.copy()
