@@ -20,13 +20,17 @@ from pyspark.sql import types as T
 
 from docrisk import schema as S
 
-REPLACEMENT = "�"
+REPLACEMENT = "\ufffd"
+# Stands in for replacement characters that a file really holds; not a character itself.
+KEPT = "\U0010ffff\ufffe"
 
 
 def decoded(content: str | Column = "content") -> Column:
     """Content as text: UTF-8 with invalid byte sequences dropped."""
     c = F.col(content) if isinstance(content, str) else content
-    return F.regexp_replace(F.make_valid_utf8(c.cast("string")), REPLACEMENT, "")
+    real, kept = F.lit(REPLACEMENT), F.lit(KEPT)
+    valid = F.make_valid_utf8(F.replace(c.cast("string"), real, kept))
+    return F.replace(F.replace(valid, real, F.lit("")), kept, real)
 
 
 def occurrences(text: Column, token: str) -> Column:
@@ -149,7 +153,8 @@ OBJECT_ID = r"(?<![0-9])([0-9]+)\s+[0-9]+\s+obj\b"
 def structure_census(text: Column) -> list[Column]:
     """Images over pages, distinct font names, cross-reference length (largest
     object number + 1) and the number of distinct objects, read from the object syntax."""
-    ids = F.transform(F.regexp_extract_all(text, F.lit(OBJECT_ID), F.lit(1)), lambda x: x.cast("long"))
+    # A number too large for an object id is none.
+    ids = F.array_compact(F.transform(F.regexp_extract_all(text, F.lit(OBJECT_ID), F.lit(1)), lambda x: x.try_cast("long")))
     fonts = F.array_distinct(F.regexp_extract_all(text, F.lit(r"/BaseFont\s*/([^\s/<>\[\]()]+)"), F.lit(1)))
     return [
         F.coalesce(F.regexp_count(text, F.lit(r"/Subtype\s*/Image\b")), F.lit(0)).cast("long").alias("image_count"),
@@ -178,9 +183,10 @@ def metadata_features(text: Column, path: Column) -> list[Column]:
 
 
 # Text-showing operators: a literal string before Tj, or the strings of an array before TJ.
-TJ_LITERAL = r"\(((?:[^()\\]|\\.)*)\)\s*Tj"
+# Possessive, so a long string takes no stack.
+TJ_LITERAL = r"\(((?:[^()\\]++|\\.)*+)\)\s*Tj"
 TJ_ARRAY = r"(?s)\[([^\]]*)\]\s*TJ"
-ARRAY_STRING = r"\(((?:[^()\\]|\\.)*)\)"
+ARRAY_STRING = r"\(((?:[^()\\]++|\\.)*+)\)"
 
 
 def page_text(text: Column) -> Column:

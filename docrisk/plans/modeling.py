@@ -16,6 +16,7 @@ from docrisk import schema as S
 from docrisk.functions.columns import hash_unit
 from docrisk.operators import models as M
 from docrisk.operators import prepare, shapley, split
+from docrisk.plans.datasets import labelled_samples
 from docrisk.session import scratch_dir
 from docrisk.sources.tables import read_samples
 
@@ -129,8 +130,9 @@ def fit_mlp(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fold_rows(spark: SparkSession, tables: str, repeat: int = 1, k: int = 5) -> DataFrame:
+    """Model rows with the fold that each has among all labelled samples."""
     rows = prepare.model_rows(read_samples(spark, tables))
-    folds = split.assign_folds(rows.select(S.KEY, S.LABEL), k=k, repeats=repeat).filter(F.col("repeat") == repeat).drop("repeat")
+    folds = split.assign_folds(labelled_samples(spark, tables).select(S.KEY, S.LABEL), k=k, repeats=repeat).filter(F.col("repeat") == repeat).drop("repeat")
     return rows.join(folds, S.KEY)
 
 

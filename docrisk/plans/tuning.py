@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from docrisk import schema as S
 from docrisk.functions.columns import hash_unit
 from docrisk.operators import audit, models as M, prepare, split, tests, transform
+from docrisk.plans.datasets import labelled_samples
 from docrisk.plans.modeling import fold_metrics, malicious_weight
 from docrisk.session import scratch_dir
 from docrisk.sources.tables import read_samples
@@ -29,9 +30,10 @@ def _rows(spark: SparkSession, tables: str, features: list[str] = S.FEATURES) ->
     return prepare.model_rows(read_samples(spark, tables), features)
 
 
-def with_folds(rows: DataFrame, k: int, seed: int, stratify: bool = True) -> DataFrame:
-    f = split.assign_folds(rows.select(S.KEY, S.LABEL), k=k, repeats=1, stratify=stratify, seed=seed).drop("repeat")
-    return rows.join(f, S.KEY)
+def with_folds(spark: SparkSession, tables: str, k: int, seed: int, stratify: bool = True) -> DataFrame:
+    """Model rows with the fold that each has among all labelled samples."""
+    f = split.assign_folds(labelled_samples(spark, tables).select(S.KEY, S.LABEL), k=k, repeats=1, stratify=stratify, seed=seed)
+    return _rows(spark, tables).join(f.drop("repeat"), S.KEY)
 
 
 def cv_folds(data: DataFrame, make_estimator, k: int, fold_col: str = "fold", features: str = "features", tag: dict | None = None):
@@ -77,7 +79,7 @@ def _forest100(features_count: int | None = None):
 def model_comparison_cv(spark: SparkSession, tables: str) -> DataFrame:
     """Tree, forest, boosted trees, standardised logistic regression and Gaussian
     naive Bayes ranked by stratified 10-fold accuracy, with class-1 precision, recall and F1."""
-    rows = with_folds(_rows(spark, tables), 10, 42).cache()
+    rows = with_folds(spark, tables, 10, 42).cache()
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
     n = data.count()
     families = {
@@ -120,7 +122,8 @@ def compare_cv_strategies(spark: SparkSession, tables: str) -> DataFrame:
         split.rank_within(rows.select(S.KEY, S.LABEL), [], 42).select(S.KEY, (F.col("rank") % 5).cast("int").alias("f_kfold5")), S.KEY
     )
     for name, k, seed in (("f_stratified5", 5, 1), ("f_stratified10", 10, 1), ("f_rep1", 5, 1), ("f_rep2", 5, 2)):
-        f = split.assign_folds(rows.select(S.KEY, S.LABEL), k=k, repeats=1, seed=seed).select(S.KEY, F.col("fold").alias(name))
+        samples = labelled_samples(spark, tables).select(S.KEY, S.LABEL)
+        f = split.assign_folds(samples, k=k, repeats=1, seed=seed).select(S.KEY, F.col("fold").alias(name))
         plain = plain.join(f, S.KEY)
     data = M.assemble(plain, S.FEATURES, keep=[S.KEY, S.LABEL, "f_kfold5", "f_stratified5", "f_stratified10", "f_rep1", "f_rep2"]).cache()
     tasks = []
@@ -138,7 +141,7 @@ def compare_cv_strategies(spark: SparkSession, tables: str) -> DataFrame:
 def learning_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Train and test accuracy of a 100-tree forest on nested shares 0.1 ... 1.0
     of each training fold (ordered by key hash), averaged over 5 stratified folds."""
-    rows = with_folds(_rows(spark, tables), 5, 1).withColumn("_u", hash_unit(S.KEY, 42))
+    rows = with_folds(spark, tables, 5, 1).withColumn("_u", hash_unit(S.KEY, 42))
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold", "_u"]).cache()
     fractions = [round(0.1 * i, 1) for i in range(1, 11)]
 
@@ -175,7 +178,7 @@ def _importance_order(data: DataFrame, features: list[str]) -> list[str]:
 def progressive_ablation(spark: SparkSession, tables: str) -> DataFrame:
     """5-fold accuracy of a 100-tree forest after removing the 0, 5, 10, 15 and
     20 most important features (importance from a forest on all rows)."""
-    rows = with_folds(_rows(spark, tables), 5, 1).cache()
+    rows = with_folds(spark, tables, 5, 1).cache()
     order = _importance_order(M.assemble(rows, S.FEATURES, keep=[S.LABEL]), S.FEATURES)
     tasks = []
     for n in (0, 5, 10, 15, 20):
@@ -190,7 +193,7 @@ def progressive_ablation(spark: SparkSession, tables: str) -> DataFrame:
 def compare_feature_sets(spark: SparkSession, tables: str) -> DataFrame:
     """Forest accuracy on all features, without the features whose class ranges
     do not overlap, and without the chi-square / ANOVA top-ten features."""
-    rows = with_folds(_rows(spark, tables), 5, 1).cache()
+    rows = with_folds(spark, tables, 5, 1).cache()
     lab = prepare.labelled(prepare.distinct_samples(read_samples(spark, tables)))
     disjoint = {r["feature"] for r in audit.class_shift_report(lab).filter(~F.col("ranges_overlap")).collect()}
     top = {r["feature"] for r in tests.top_k(tests.chi2_scores(lab), "chi2").union(tests.top_k(tests.anova_scores(lab), "f")).collect()}
@@ -254,7 +257,7 @@ def combination_ablation(spark: SparkSession, tables: str, top_n: int = 6, max_k
 
 def grid_search_tree(spark: SparkSession, tables: str) -> DataFrame:
     """All 192 tree settings (criterion x depth x leaf x feature sampling) by stratified 5-fold accuracy."""
-    rows = with_folds(_rows(spark, tables), 5, 1)
+    rows = with_folds(spark, tables, 5, 1)
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
     data.count()
     grid = list(itertools.product(["gini", "entropy"], [3, 5, 8, 12, 16, 20, 25, 30], [1, 2, 5, 10], ["all", "sqrt", "log2"]))
@@ -270,7 +273,7 @@ def grid_search_tree(spark: SparkSession, tables: str) -> DataFrame:
 def tune_forest_grid(spark: SparkSession, tables: str, model_path: str | None = None) -> DataFrame:
     """24 weighted forests (trees x depth x leaf, weight 8 for malicious) by
     stratified 5-fold recall of the malicious class; the best is refitted on all rows and saved."""
-    rows = with_folds(_rows(spark, tables), 5, 42).withColumn("weight", malicious_weight(8.0))
+    rows = with_folds(spark, tables, 5, 42).withColumn("weight", malicious_weight(8.0))
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold", "weight"]).cache()
     grid = list(itertools.product([50, 100, 200], [4, 8, 12, 16], [5, 15]))
     tasks = []
@@ -300,7 +303,7 @@ def random_search(spark: SparkSession, tables: str, n_iter: int = 20, seed: int
     each over the default and refits the best on all rows."""
     grid = list(itertools.product(*FOREST_SPACE.values()))
     picks = sorted(range(len(grid)), key=lambda i: (hash_rank(seed, i), i))[:n_iter]
-    rows = with_folds(_rows(spark, tables), 5, 1)
+    rows = with_folds(spark, tables, 5, 1)
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
     cands = {"default": (100, 10, 1, "sqrt", "gini")}
     cands.update({f"setting_{i}": grid[i] for i in picks})
@@ -343,7 +346,7 @@ def family_search(spark: SparkSession, tables: str, trials: int = 12, seed: int
     10-fold F1 of the malicious class; the best trial is refitted on all rows."""
     space = [(fam, dict(zip(p.keys(), vals))) for fam, p in FAMILY_SPACE.items() for vals in itertools.product(*p.values())]
     picks = sorted(range(len(space)), key=lambda i: (hash_rank(seed, i), i))[:trials]
-    rows = with_folds(_rows(spark, tables), 10, 1)
+    rows = with_folds(spark, tables, 10, 1)
     data = M.assemble(M.log1p_columns(rows, S.FEATURES), S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
     n = data.count()
 
@@ -382,7 +385,7 @@ def cost_sensitive_tuning(spark: SparkSession, tables: str, fits: int = 20, beta
     test rows are used only for the final report. Each of ``fits`` seeded
     draws is one fit, scored at nine thresholds in one pass (9 x fits trials).
     The chosen model and threshold are saved together."""
-    rows = _rows(spark, tables).withColumn("_u", hash_unit(S.KEY, seed))
+    rows = prepare.zero_filled(labelled_samples(spark, tables).select(S.KEY, *S.FEATURES, S.LABEL)).withColumn("_u", hash_unit(S.KEY, seed))
     part = F.when(F.col("_u") < 0.6, "train").when(F.col("_u") < 0.8, "valid").otherwise("test")
     rows = rows.withColumn("part", part)
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "part"]).cache()
@@ -448,7 +451,7 @@ def single_feature_power(spark: SparkSession, tables: str, k: int = 10, C: float
     grouped aggregate of gradients and Hessians over the long table, with the
     current coefficients (one row per model) broadcast.
     """
-    rows = with_folds(_rows(spark, tables), k, 1)
+    rows = with_folds(spark, tables, k, 1)
     long = rows.select(S.KEY, S.LABEL, "fold", F.explode(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in S.FEATURES
     ])).alias("_p")).select(S.KEY, S.LABEL, "fold", "_p.feature", "_p.x")
