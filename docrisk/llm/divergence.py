@@ -93,19 +93,16 @@ def describe_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     placed = F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     parts = parts.withColumn("_placed", F.when(some, placed)).drop("_windows", "_hashes")
     parts = parts.withColumn("_twice", _twice("_placed")).drop("_placed")
-    by_language = {
-        language: F.array(*[(F.size("_common") - F.size(F.array_remove("_common", w))).cast("double") for w in words])
-        for language, words in COMMON_WORDS.items()
-    }
-    counted = parts.select(
-        "doc_id", "n_words", "n_symbols", "n_dup_lines", "_lengths",
-        F.coalesce(_covered("_twice"), F.lit(0).cast("long")).alias("n_repeat_words"),
-        *[counts.alias(f"_in_{language}") for language, counts in by_language.items()],
-    )
-    most = F.array_max(F.array(*[F.struct(_total(F.col(f"_in_{x}")).alias("n"), F.lit(x).alias("language")) for x in COMMON_WORDS]))
-    named = counted.withColumn("_most", most)
+    most = F.array_max(F.array(*[
+        F.struct(F.size(F.filter("_common", lambda w: w.isin(words))).alias("n"), F.lit(x).alias("language")) for x, words in COMMON_WORDS.items()
+    ]))
+    named = parts.withColumn("n_repeat_words", F.coalesce(_covered("_twice"), F.lit(0).cast("long"))).withColumn("_most", most)
     language = F.when(F.col("_most.n") > 0, F.col("_most.language")).otherwise("")
-    known = reduce(lambda out, x: F.when(F.col("_most.language") == x, F.col(f"_in_{x}")).otherwise(out), COMMON_WORDS, F.lit(None))
+    # Only the words of the text's own language are counted one by one.
+    known = F.lit(None)
+    for x, words in COMMON_WORDS.items():
+        counts = F.array(*[(F.size("_common") - F.size(F.array_remove("_common", w))).cast("double") for w in words])
+        known = F.when(F.col("_most.language") == x, counts).otherwise(known)
     classes = F.array(
         *[F.get("_lengths", F.lit(i)) - F.get("_lengths", F.lit(i + 1)) for i in range(len(CHARACTER_CLASSES))],
         F.get("_lengths", F.lit(len(CHARACTER_CLASSES))),
