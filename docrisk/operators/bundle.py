@@ -25,7 +25,9 @@ from docrisk.operators.models import assemble
 from docrisk.operators.moments import feature_moments
 from docrisk.operators.transform import fit_caps
 
-EXTRACTOR = "docrisk.operators.extract:pattern-v1"
+# Where a model's features come from: our own extraction, or rows that were delivered.
+EXTRACTOR = "docrisk.operators.extract:pattern-v2"
+DELIVERED = "delivered feature rows"
 
 
 class NotFittedError(RuntimeError):
@@ -82,7 +84,7 @@ class Bundle:
     prep: CapLogScale
     threshold: float = 0.5
     metrics: dict = field(default_factory=dict)
-    extractor: str = EXTRACTOR
+    extractor: str = DELIVERED
 
     def score(self, df: DataFrame, key: str | list[str]) -> DataFrame:
         """(key columns, prob_malicious) for every row of a feature table or
@@ -105,8 +107,9 @@ class Bundle:
         spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/manifest")
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Bundle":
-        """Model, preprocessing and order are required; a missing part raises."""
+    def load(cls, spark: SparkSession, path: str, extractor: str | None = None) -> "Bundle":
+        """Model, preprocessing and order are required; a missing part raises, and
+        so does a model whose features come from another ``extractor`` than the one named."""
         rows = spark.read.text(f"{path}/manifest").collect()
         if not rows:
             raise FileNotFoundError(f"no manifest in {path}")
@@ -114,6 +117,8 @@ class Bundle:
         for part in ("preprocessing", "threshold"):
             if part not in manifest:
                 raise ValueError(f"bundle manifest lacks {part}")
+        if extractor and manifest.get("extractor") != extractor:
+            raise ValueError(f"the model was trained on features of {manifest.get('extractor')!r}, not of {extractor!r}")
         model = GBTClassificationModel.load(f"{path}/model")
         return cls(model, CapLogScale.from_dict(manifest["preprocessing"]), manifest["threshold"], manifest.get("metrics", {}), manifest.get("extractor", ""))
 

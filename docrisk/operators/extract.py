@@ -164,21 +164,20 @@ def structure_census(text: Column) -> list[Column]:
     ]
 
 
-def metadata_features(text: Column, path: Column) -> list[Column]:
+def metadata_features(text: Column) -> list[Column]:
     """encrypted, page_count, metadata_size (length of the Info dictionary) and
-    title_chars (the title, else the file name; 0 without metadata)."""
+    title_chars (0 without a title). Copies under other names get the same values."""
     info_id = F.regexp_extract(text, r"/Info\s+([0-9]+)\s+[0-9]+\s+R", 1)
     pattern = F.concat(F.lit(r"(?s)(?<![0-9])"), info_id, F.lit(r"\s+[0-9]+\s+obj(.*?)endobj"))
     info = F.when(info_id != "", F.call_function("regexp_extract", text, pattern, F.lit(1)))
     dictionary = F.regexp_extract(info, r"(?s)<<(.*)>>", 0)
     title = F.regexp_extract(info, r"(?s)/Title\s*\((.*?)\)", 1)
-    name = F.substring_index(F.translate(path, "\\", "/"), "/", -1)
     has_info = F.coalesce(F.length(dictionary) > 0, F.lit(False))
     return [
         F.coalesce(F.instr(text, "/Encrypt") > 0, F.lit(False)).cast("long").alias("encrypted"),
         F.coalesce(F.regexp_count(text, F.lit(r"/Type\s*/Page(?![a-zA-Z])")), F.lit(0)).cast("long").alias("page_count"),
         F.when(has_info, F.length(dictionary)).otherwise(F.lit(0)).cast("long").alias("metadata_size"),
-        F.when(has_info, F.when(F.length(title) > 0, F.length(title)).otherwise(F.length(name))).otherwise(F.lit(0)).cast("long").alias("title_chars"),
+        F.when(has_info, F.length(title)).otherwise(F.lit(0)).cast("long").alias("title_chars"),
     ]
 
 
@@ -220,7 +219,7 @@ def extract_features(docs: DataFrame, path: str = "file_path", content: str = "c
     raw = F.col("_t")
     cols = [
         *file_facts("_c"),
-        *metadata_features(raw, F.col("file_path")),
+        *metadata_features(raw),
         *structure_census(raw),
         *keyword_counts(raw),
         *stream_stats(raw),
@@ -237,6 +236,13 @@ def extract_features(docs: DataFrame, path: str = "file_path", content: str = "c
     return wide.select("file_path", *[F.col(f) for f in S.FEATURES], error.alias("error"))
 
 
+def spread(files: DataFrame, path: str = "file_path") -> DataFrame:
+    """Deals files to all cores when their table has fewer splits than that; file
+    contents are small rows with much work each, so one split would keep one core busy."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(cores, path) if files.rdd.getNumPartitions() < cores else files
+
+
 def is_pdf_name(path: Column) -> Column:
     """True when the file name ends in '.pdf' in any case."""
     return F.lower(F.substring_index(path, "/", -1)).endswith(".pdf")

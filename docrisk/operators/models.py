@@ -21,6 +21,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -109,6 +110,34 @@ def tree(max_depth: int = 5, min_leaf: int = 1, criterion: str = "gini", max_fea
     )
 
 
+def accuracy_by_depth(model, held_out: DataFrame, depths: list[int], path: str, label: str = S.LABEL) -> dict[int, float]:
+    """Accuracy on ``held_out`` of a fitted tree when it is cut at each of these depths.
+
+    A node's split depends on its own rows and features alone, never on the
+    depth limit, so the top of a deep tree is a tree of the lower limit. The
+    node table is written to ``path``; a tree always fits the driver.
+    """
+    model.write().overwrite().save(path)
+    stored = held_out.sparkSession.read.parquet(f"{path}/data")
+    if "nodeData" in stored.columns:
+        stored = stored.select("nodeData.*")
+    nodes = {n["id"]: n for n in stored.select("id", "prediction", "leftChild", "rightChild").collect()}
+    # The predictions on the way to each leaf; the model numbers its leaves from left to right.
+    ways, stack = [], [(0, ())]
+    while stack:
+        number, way = stack.pop()
+        node = nodes[number]
+        way = (*way, node["prediction"])
+        if node["leftChild"] < 0:
+            ways.append(way)
+        else:
+            stack += [(node["rightChild"], way), (node["leftChild"], way)]
+    leaf = vector_to_array("leaf")[0] if isinstance(model, RandomForestClassificationModel) else F.col("leaf")
+    met = model.setLeafCol("leaf").transform(held_out).groupBy(leaf.cast("int").alias("leaf"), label).count().collect()
+    rows = sum(m["count"] for m in met)
+    return {d: sum(m["count"] for m in met if ways[m["leaf"]][: d + 1][-1] == m[label]) / max(rows, 1) for d in depths}
+
+
 def forest(trees: int = 100, max_depth: int = 8, min_leaf: int = 1, max_features: str = "sqrt", weight_col: str | None = None, seed: int = 42, max_bins: int = 64):
     rf = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, minInstancesPerNode=min_leaf, featureSubsetStrategy=max_features, maxBins=max_bins, seed=seed

@@ -8,6 +8,7 @@ in DuckDB SQL over views named after the tables; the tests compare the two.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from docrisk.functions.columns import micros
 from docrisk.operators import clean, prepare, split, transform
 from docrisk.operators.shapes import to_long
 from docrisk.plans.sqlparts import LABELLED_CTE, SAMPLES_CTE, feature_list, long_cte, nearest_rank_cte, unit, with_
+from docrisk.session import scratch_dir
 from docrisk.sources.tables import read_feature_spec, read_samples
 
 FEATS = feature_list()
@@ -161,10 +163,9 @@ IMPUTE_MEDIAN_SQL = with_(SAMPLES_CTE) + (
 
 
 def trim_outliers(spark: SparkSession, tables: str, upper: float = 10_000_000, kept_path: str | None = None) -> DataFrame:
-    """Report of rows kept at file_size <= upper; the kept rows are written to ``kept_path`` when given."""
+    """Report of rows kept at file_size <= upper; the kept rows are written to ``kept_path``, or else to a folder of their own."""
     kept, report = clean.trim_outliers(samples(spark, tables), "file_size", upper)
-    if kept_path:
-        kept.write.mode("overwrite").parquet(kept_path)
+    kept.write.mode("overwrite").parquet(kept_path or scratch_dir(spark, f"trimmed-{uuid.uuid4().hex[:12]}"))
     return report
 
 
@@ -205,13 +206,12 @@ def validate_feature_rows(
     spark: SparkSession, tables: str, accepted_path: str | None = None, quarantine_path: str | None = None
 ) -> DataFrame:
     """Checks each delivered row once against the schema rules. Accepted rows
-    and rejected rows with their reason are written when paths are given."""
+    and rejected rows with their reason are written to tables of their own."""
     raw = read_samples(spark, tables).dropDuplicates([S.KEY])
     checked = clean.validation_reason(raw)
-    if accepted_path:
-        checked.filter("accepted").drop("reason", "accepted").write.mode("overwrite").parquet(accepted_path)
-    if quarantine_path:
-        checked.filter(~F.col("accepted")).write.mode("overwrite").parquet(quarantine_path)
+    folder = scratch_dir(spark, f"validated-{uuid.uuid4().hex[:12]}")
+    checked.filter("accepted").drop("reason", "accepted").write.mode("overwrite").parquet(accepted_path or f"{folder}/accepted")
+    checked.filter(~F.col("accepted")).write.mode("overwrite").parquet(quarantine_path or f"{folder}/quarantine")
     return checked.select(S.KEY, "accepted", "reason")
 
 

@@ -7,14 +7,17 @@ except for the anti join that finds pending files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
 from docrisk.operators import extract as X
-from docrisk.session import scratch_dir
+from docrisk.session import materialize, scratch_dir
 from docrisk.sources.sinks import append_features, quarantine_failures
-from docrisk.sources.tables import read_files, read_samples
+from docrisk.sources.tables import read_files, read_samples, table_path
+from docrisk.streaming import files as streams
 
 
 def _files(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,7 +57,7 @@ def keyword_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def metadata_features(spark: SparkSession, tables: str) -> DataFrame:
-    return _text(spark, tables).select("file_path", *X.metadata_features(F.col("raw"), F.col("file_path")))
+    return _text(spark, tables).select("file_path", *X.metadata_features(F.col("raw")))
 
 
 def structure_census(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,10 +82,10 @@ PENDING_DOCUMENTS_SQL = (
 
 
 def scan_coverage_report(spark: SparkSession, tables: str, quarantine_path: str | None = None) -> DataFrame:
-    """PDF files a binary scan would skip; each is also sent to the quarantine output when a path is given."""
+    """PDF files a binary scan would skip; each is also written to the quarantine output."""
     gaps = X.scan_gaps(_files(spark, tables).select("file_path", "length"))
-    if quarantine_path:
-        gaps.select("file_path", F.col("reason").alias("message")).write.mode("append").parquet(quarantine_path)
+    quarantine_path = quarantine_path or scratch_dir(spark, f"skipped-{_run_id()}")
+    gaps.select("file_path", F.col("reason").alias("message")).write.mode("append").parquet(quarantine_path)
     return gaps
 
 
@@ -95,19 +98,16 @@ SCAN_COVERAGE_REPORT_SQL = (
 
 def extract_corpus(files: DataFrame, feature_table: str, quarantine: str, existing: DataFrame | None = None) -> DataFrame:
     """Extract every pending PDF-named file, append the new feature rows and
-    send failures and files a plain scan would skip to the quarantine table.
+    send failures, empty files among them, to the quarantine table.
 
     ``existing`` is the feature table read before the run (its paths are done);
     returns the newly extracted rows.
     """
     pdf = files.filter(X.is_pdf_name(F.col("file_path")))
     todo = X.pending_documents(pdf, existing) if existing is not None else pdf
-    rows = X.extract_features(todo.select("file_path", "content"))
-    rows = rows.cache()
+    rows = materialize(X.extract_features(X.spread(todo.select("file_path", "content"))))
     append_features(rows.filter(F.col("error").isNull()).drop("error"), feature_table)
     quarantine_failures(rows, quarantine)
-    gaps = X.scan_gaps(todo.select("file_path", "length"))
-    gaps.select("file_path", F.col("reason").alias("message")).write.mode("append").parquet(quarantine)
     return rows
 
 
@@ -119,7 +119,13 @@ def extract_corpus_features(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("file_path", *S.FEATURES, "error")
 
 
-def _run_id() -> str:
-    import uuid
+def extract_features_stream(spark: SparkSession, tables: str) -> DataFrame:
+    """Features of the landing files as they arrive, each file once across restarts."""
+    out = scratch_dir(spark, f"extract-stream-{_run_id()}")
+    arriving = streams.file_row_stream(spark, table_path(tables, "pdf_files"))
+    streams.extract_stream(arriving, f"{out}/features", f"{out}/quarantine", f"{out}/progress")
+    return streams.read_batches(spark, f"{out}/features")
 
+
+def _run_id() -> str:
     return uuid.uuid4().hex[:12]

@@ -256,17 +256,31 @@ def combination_ablation(spark: SparkSession, tables: str, top_n: int = 6, max_k
 
 
 def grid_search_tree(spark: SparkSession, tables: str) -> DataFrame:
-    """All 192 tree settings (criterion x depth x leaf x feature sampling) by stratified 5-fold accuracy."""
+    """All 192 tree settings (criterion x depth x leaf x feature sampling) by
+    stratified 5-fold accuracy. One deep tree per fold serves all depths."""
     rows = with_folds(spark, tables, 5, 1)
     data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
     data.count()
-    grid = list(itertools.product(["gini", "entropy"], [3, 5, 8, 12, 16, 20, 25, 30], [1, 2, 5, 10], ["all", "sqrt", "log2"]))
-    tasks = []
-    for i, (c, d, leaf, mf) in enumerate(grid):
-        tasks += cv_folds(data, (lambda c=c, d=d, leaf=leaf, mf=mf: M.tree(d, leaf, c, mf)), 5, tag={"i": i})
-    summary = _summary(M.run_concurrently(tasks), ["i"])
-    best = min(range(len(grid)), key=lambda i: (-summary[(i,)]["accuracy_mean"], i))
-    out = [(c, d, leaf, mf, summary[(i,)]["accuracy_mean"], i == best) for i, (c, d, leaf, mf) in enumerate(grid)]
+    criteria, depths, leaves, sampling = ["gini", "entropy"], [3, 5, 8, 12, 16, 20, 25, 30], [1, 2, 5, 10], ["all", "sqrt", "log2"]
+    grown = list(itertools.product(criteria, leaves, sampling))
+    folder = scratch_dir(spark, f"trees-{uuid.uuid4().hex[:12]}")
+
+    def task(number: int, fold: int):
+        criterion, leaf, features = grown[number]
+
+        def run() -> dict[int, float]:
+            model = M.tree(max(depths), leaf, criterion, features).fit(data.filter(F.col("fold") != fold))
+            return M.accuracy_by_depth(model, data.filter(F.col("fold") == fold), depths, f"{folder}/{number}-{fold}")
+
+        return run
+
+    found = M.run_concurrently([task(i, f) for i in range(len(grown)) for f in range(5)])
+    data.unpersist()
+    mean = {(*g, d): sum(a[d] for a in found[5 * i : 5 * i + 5]) / 5 for i, g in enumerate(grown) for d in depths}
+    grid = list(itertools.product(criteria, depths, leaves, sampling))
+    scores = [mean[c, leaf, mf, d] for c, d, leaf, mf in grid]
+    best = scores.index(max(scores))
+    out = [(*setting, score, i == best) for i, (setting, score) in enumerate(zip(grid, scores))]
     return spark.createDataFrame(out, "criterion string, max_depth int, min_leaf int, max_features string, accuracy_mean double, is_best boolean")
 
 

@@ -26,7 +26,7 @@ def quarantine_failures(rows: DataFrame, path: str, message: str = "error") -> D
     return failed
 
 
-def write_verdicts(verdicts: DataFrame, path: str) -> None:
+def write_verdicts(verdicts: DataFrame, path: str, mode: str = "append") -> None:
     """Verdicts as JSON lines with a nested ``probabilities`` struct."""
     nested = verdicts.select(
         "file",
@@ -37,4 +37,4 @@ def write_verdicts(verdicts: DataFrame, path: str) -> None:
         "features_used",
         "error",
     )
-    nested.write.mode("append").json(path)
+    nested.write.mode(mode).json(path)

@@ -9,12 +9,15 @@ a file. ``trigger(availableNow=True)`` processes everything present and stops.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docrisk.operators import bundle as B
 from docrisk.operators import extract as X
+from docrisk.sources.sinks import write_verdicts
 
 FILE_ROWS = T.StructType(
     [
@@ -27,8 +30,11 @@ FILE_ROWS = T.StructType(
 
 
 def file_row_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """Parquet batches of file rows (file_path, modification_time, length, content) as a stream."""
-    return spark.readStream.schema(FILE_ROWS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    """Parquet batches of file rows (file_path, modification_time, length, content)
+    as a stream. ``landing`` is a folder or a single Parquet file."""
+    # A stream takes a single file only by a pattern; this one matches just the path.
+    pattern = f"{landing[:-1]}[{landing[-1]}]"
+    return spark.readStream.schema(FILE_ROWS).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
 
 def binary_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
@@ -52,38 +58,48 @@ def binary_file_stream(spark: SparkSession, landing: str, files_per_batch: int =
 
 
 def extract_stream(stream: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
-    """Extract each newly arriving PDF-named file once: feature rows appended to
-    ``out``, failures to ``quarantine``; runs until the available files are done."""
+    """Extract each newly arriving PDF-named file once: feature rows go to
+    ``out``, failures to ``quarantine``; runs until the available files are done.
+
+    A batch has a folder of its own, so one that is run again after a stop
+    replaces what it wrote before."""
     pdf = stream.filter(X.is_pdf_name(F.col("file_path")))
     rows = X.extract_features(pdf.select("file_path", "content"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        batch.filter(F.col("error").isNull()).drop("error").write.mode("append").parquet(out)
-        batch.filter(F.col("error").isNotNull()).select("file_path", F.col("error").alias("message")).write.mode("append").parquet(quarantine)
+        good = F.col("error").isNull()
+        batch.filter(good).drop("error").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        failed = batch.filter(~good).select("file_path", F.col("error").alias("message"))
+        failed.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
         batch.unpersist()
 
-    q = rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    _run(rows, sink, checkpoint)
 
 
 def score_stream(stream: DataFrame, bundle: B.Bundle, verdicts: str, failures: str, checkpoint: str) -> None:
     """Score each newly arriving PDF-named file once with the bundle: verdicts
-    appended as nested JSON, error rows to a separate failure output."""
+    as nested JSON, error rows in a separate output, each batch in its own folder."""
     pdf = stream.filter(X.is_pdf_name(F.col("file_path")))
-    feats = X.extract_features(pdf.select("file_path", "content"))
-    v = B.verdicts(bundle, feats)
+    rows = B.verdicts(bundle, X.extract_features(pdf.select("file_path", "content")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        from docrisk.sources.sinks import write_verdicts
-
         batch.persist()
-        write_verdicts(batch.filter(F.col("error").isNull()), verdicts)
-        batch.filter(F.col("error").isNotNull()).select("file", "error").write.mode("append").parquet(failures)
+        good = F.col("error").isNull()
+        write_verdicts(batch.filter(good), f"{verdicts}/batch={batch_id}", "overwrite")
+        batch.filter(~good).select("file", "error").write.mode("overwrite").parquet(f"{failures}/batch={batch_id}")
         batch.unpersist()
 
-    q = v.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    _run(rows, sink, checkpoint)
+
+
+def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that the batches of a stream wrote."""
+    return spark.read.parquet(path).drop("batch")
 
 
 def read_verdicts(spark: SparkSession, verdicts: str, failures: str) -> DataFrame:
@@ -96,12 +112,7 @@ def read_verdicts(spark: SparkSession, verdicts: str, failures: str) -> DataFram
         "file", "prediction", "confidence", F.col("probabilities.benign").alias("prob_benign"),
         F.col("probabilities.malicious").alias("prob_malicious"), "features_extracted", "features_used", "error",
     )
-    from pyspark.errors import AnalysisException
-
-    try:
-        failed = spark.read.schema("file string, error string").parquet(failures)
-    except AnalysisException:
-        failed = spark.createDataFrame([], "file string, error string")
+    failed = spark.read.schema("file string, error string").parquet(failures)
     bad = failed.select(
         "file",
         F.lit(None).cast("string").alias("prediction"),
