@@ -94,7 +94,7 @@ class KeyTable:
         out = few.reshape(-1, self.width)[places].astype(np.int64)
         if len(at):
             rows, columns = np.nonzero(out == _MANY)
-            row = np.arange(len(few) // self.width)[places][rows]
+            row = rows + (places.start or 0) if isinstance(places, slice) else places[rows]
             out[rows, columns] = many[np.searchsorted(at, row * self.width + columns)]
         return out
 
