@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrisk.llm.bytehash import Spans, blocks, mix, sequences, words
@@ -187,6 +187,11 @@ def _components(edges: DataFrame) -> DataFrame:
             return found
 
 
+def text_key(text: str = "text") -> Column:
+    """A hash of the whole text, the same for a null text and an empty one."""
+    return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
+
+
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, class_id, n_links and n_copies.
 
@@ -197,8 +202,20 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     to four words have one shingle. A null text counts as empty; texts without
     words are linked only with texts equal to them.
     """
+    rows = docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("key"))
+    return rows.join(similar_texts(docs, doc_id, text), "key").select("doc_id", "class_id", "n_links", "n_copies")
+
+
+def similar_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row per distinct text, linked as in ``link_similar``: key (its
+    ``text_key``), class_key, first_id, class_id, n_links and n_copies.
+
+    ``class_key`` tells classes apart whatever the ids are: it is the same for
+    all texts that links lead to, and no other class has it. ``first_id`` is the
+    smallest doc_id of the text, null if it has none.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), F.xxhash64(whole).alias("key"), F.xxhash64(F.col(doc_id)).alias("pick"))
+    rows = docs.select(F.col(doc_id).alias("doc_id"), whole.alias("text"), text_key(text).alias("key"), F.xxhash64(F.col(doc_id)).alias("pick"))
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,9 +256,8 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     links = verified.groupBy("key").agg(F.sum("links").alias("links"))
     joined = _components(verified.filter("links > 0").select("key", "follow")).join(classes.select("key", "first_id"), "key")
     names = joined.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    linked = joined.join(names, "component").select("key", "class_id").join(links, "key")
-    named = classes.join(linked, "key", "left").select(
-        "key", F.coalesce("class_id", "first_id").alias("class_id"),
+    linked = joined.join(names, "component").select("key", "component", "class_id").join(links, "key")
+    return classes.join(linked, "key", "left").select(
+        "key", F.coalesce("component", "key").alias("class_key"), "first_id", F.coalesce("class_id", "first_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), (F.col("copies") - 1).alias("n_copies"),
     )
-    return rows.select("doc_id", "key").join(named, "key").select("doc_id", "class_id", "n_links", "n_copies")

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_class
 from docrisk.llm import repeats
 from docrisk.llm.divergence import judge_quality
 from docrisk.llm.language import fit_languages, identify_languages
@@ -88,6 +89,18 @@ def test_links_equal_plain_version(docs):
         assert all(got[j].class_id == got[i].class_id for j in linked)
 
 
+def test_documents_without_an_id_of_their_own_stay(spark, tmp_path):
+    # Made-up texts: near copies, and unrelated ones with a shared id or none.
+    plain, base = _texts()[:4], _texts()[40]
+    rows = [(None, plain[0]), (None, plain[1]), (5, plain[2]), (5, plain[3]), (5, plain[3]), (5, base), (2, base + " more"), (None, base)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = keep_one_of_each_class(spark, docs, "")
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame([*rows[:4], rows[6]], docs.schema).collect()))
+    spark.createDataFrame([(1, plain[1]), (2, plain[2])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = drop_benchmark_leaks(spark, kept, str(tmp_path)).collect()
+    assert {r.text for r in left} == {plain[0], plain[3], base + " more"} and len(left) == 3
+
+
 def test_word_model_is_a_distribution(docs):
     model = fit_words(docs)
     got = _rows(score_texts(docs, model))
