@@ -28,8 +28,10 @@ THRESHOLD = 0.8
 BANDS, BAND_VALUES = 32, 5
 VALUES = BANDS * BAND_VALUES
 # Values compared before each test, and the posterior below which a pair is dropped.
+# A pair at the threshold is dropped with a chance of 7e-9 and shares no band with
+# one of 2.8e-6; both chances fall fast above it.
 STEP = 32
-TOLERANCE = 1e-4
+TOLERANCE = 1e-9
 # Documents of one group that meet in one cell, at most about twice this many.
 CELL_ROWS = 256
 

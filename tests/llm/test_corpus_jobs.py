@@ -20,7 +20,7 @@ from docrisk.llm.licences import scan_licences
 from docrisk.llm.mixing import mix_sources
 from docrisk.llm.quality import score_quality
 from docrisk.llm.sharding import shard_documents
-from docrisk.llm.similar import link_similar
+from docrisk.llm.similar import BAND_VALUES, BANDS, THRESHOLD, fewest_matches, link_similar
 from docrisk.llm.wordmodel import fit_words, score_texts, tokens
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long"
@@ -89,6 +89,16 @@ def test_links_equal_plain_version(docs):
         assert all(got[j].class_id == got[i].class_id for j in linked)
 
 
+def test_pruning_loses_fewer_links_than_banding():
+    agree = THRESHOLD + (1 - THRESHOLD) / 256
+    alive, done = np.ones(1), 0
+    for compared, needed in fewest_matches():
+        for _ in range(compared - done):
+            alive = np.append(alive * (1 - agree), 0) + np.append(0, alive * agree)
+        alive[:needed], done = 0, compared
+    assert 1 - alive.sum() < 0.1 * (1 - agree**BAND_VALUES) ** BANDS
+
+
 def test_documents_without_an_id_of_their_own_stay(spark, tmp_path):
     # Made-up texts: near copies, and unrelated ones with a shared id or none.
     plain, base = _texts()[:4], _texts()[40]
