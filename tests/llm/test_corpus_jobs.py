@@ -163,6 +163,17 @@ def test_licences_and_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(4, 7), (5, 7)}
 
 
+def test_exact_copies_of_every_passage_are_found(spark):
+    # Made-up passages: short ones, sums, a table of numbers, a list of names.
+    passages = ["What is the capital of France?", "2 + 2 = ?", "Compute 17 + 25 - 4 * 3 + 12 / 6 - 8 + 90", "1 2 3 5 8 13 21 34 55 89 144",
+                "invite Ann Bob Cleo Dan Eve Finn Gus Hal and Ida", "Which of these seven words is a verb"]
+    texts = [*(f"Question {p} And so on" for p in passages), *passages, "version 2.2 of it", "What is the capital of Spain?", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    n = len(passages)
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {*((i, i % n) for i in range(2 * n)), (2 * n + 1, 0)}
+
+
 def test_models_on_held_out_rows(spark):
     # Made-up languages of two families, and texts of marks as the low quality.
     rng = random.Random(5)
