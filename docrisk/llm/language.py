@@ -30,6 +30,12 @@ FEATURES = 1024
 # Labelled texts taken per language to learn from, at most.
 SAMPLE_PER_LANGUAGE = 400
 UNKNOWN = "und"
+# Bytes at which held-out texts are cut to learn how far texts of that length
+# stray from their language; shorter texts say too little to be judged.
+PIECES = (32, 64, 128, 256, 512, 1024, 4096)
+# Held-out pieces that a limit needs, and how many times as far from the middle
+# as the farthest hundredth of them a text may be.
+FEWEST_PIECES, SLACK = 20, 2.5
 
 _LETTERS = np.full(256, 0x20, np.uint32)
 _LETTERS[ord("a") : ord("z") + 1] = np.arange(ord("a"), ord("z") + 1)
@@ -120,6 +126,75 @@ class LanguageModel:
         return names, scores
 
 
+@dataclass
+class LanguageLimits:
+    """How close a text must be to the trigram profile of its language: for each
+    language the logarithms of its trigram shares, and a limit per length."""
+
+    profiles: dict[str, np.ndarray]
+    limits: dict[str, np.ndarray]
+
+    def closeness(self, x: np.ndarray, languages: np.ndarray) -> np.ndarray:
+        """Mean logarithm of the share that each text's trigrams have in its language."""
+        out = np.zeros(len(x))
+        for language, profile in self.profiles.items():
+            own = languages == language
+            out[own] = x[own] ** 2 @ profile
+        return out
+
+    def outside(self, x: np.ndarray, languages: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Which texts of ``sizes`` bytes are too far from the language given for them."""
+        least = np.full(len(x), -np.inf)
+        at = np.searchsorted(PIECES, sizes, "right")
+        for language, limits in self.limits.items():
+            own = languages == language
+            least[own] = np.append(-np.inf, limits)[at[own]]
+        return self.closeness(x, languages) < least
+
+
+def fit_limits(labelled: DataFrame, model: LanguageModel, text: str = "text", lang: str = "lang") -> LanguageLimits:
+    """Learns profiles from one half of a sample of labelled texts, and limits from
+    pieces of the other half. Pieces whose label ``model`` contradicts are left out."""
+    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text is not null")
+    counts = rows.groupBy("lang").count().withColumnRenamed("lang", "_lang")
+    share = 2 * SAMPLE_PER_LANGUAGE / F.col("count")
+    picked = rows.join(F.broadcast(counts), F.col("lang") == F.col("_lang")).filter(uniform_hash("text", F.lit("limits")) < share)
+    halved = picked.select("text", "lang", (F.pmod(F.xxhash64("text"), F.lit(2)) == 1).alias("held")).dropDuplicates(["text", "lang"])
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, data, offsets in blocks(batch.column("text")):
+                held = batch.column("held").slice(first, last - first).to_numpy(zero_copy_only=False).astype(bool)
+                names = batch.column("lang").slice(first, last - first).cast(pa.string())
+                sizes = np.diff(offsets)
+                within = np.arange(len(data)) - np.repeat(offsets[:-1], sizes)
+                for piece in (0, *PIECES):
+                    cut = np.append(0, np.cumsum(np.minimum(sizes, piece))) if piece else offsets
+                    x = trigram_shares(data[within < piece] if piece else data, cut)
+                    use = np.flatnonzero((held & (sizes >= piece) if piece else ~held) & x.any(axis=1))
+                    shares = pa.array([v.tobytes() for v in x[use].astype(np.float16)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([shares, names.take(pa.array(use)), pa.array(np.full(len(use), piece, np.int32))], ["x", "lang", "piece"])
+
+    sample = halved.mapInArrow(described, "x binary, lang string, piece int").toArrow()
+    x = np.frombuffer(b"".join(sample["x"].to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
+    names, piece = np.array(sample["lang"].to_pylist(), object), sample["piece"].to_numpy()
+    whole = piece == 0
+    profiles = {k: np.log(0.95 * (x[whole & (names == k)] ** 2).mean(axis=0) + 0.05 / FEATURES) for k in sorted(set(names[whole]))}
+    found = LanguageLimits(profiles, {})
+    close, agreed = found.closeness(x, names), model.predict(x)[0] == names
+    for language in profiles:
+        limits = np.full(len(PIECES), -np.inf)
+        for i, size in enumerate(PIECES):
+            own = close[agreed & (names == language) & (piece == size)]
+            if len(own) >= FEWEST_PIECES:
+                middle, low = np.quantile(own, [0.5, 0.01])
+                limits[i] = middle - SLACK * (middle - low)
+            elif i:
+                limits[i] = limits[i - 1]
+        found.limits[language] = limits
+    return found
+
+
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
     """Learns from up to ``SAMPLE_PER_LANGUAGE`` texts of each label, picked by hash; null labels are left out."""
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).filter("lang is not null and text is not null")
@@ -145,11 +220,12 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -
     return LanguageModel.fit(x, names[keep])
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text", limits: LanguageLimits | None = None) -> DataFrame:
     """``docs`` with lang_pred and score added; columns of these names are replaced.
 
-    A null text, or one without any letter, is ``und`` with score 0. Repeated
-    rows are judged each; an empty table gives an empty result.
+    A null text, or one without any letter, is ``und`` with score 0; with
+    ``limits``, so is a text that is unlike its language. Repeated rows are
+    judged each; an empty table gives an empty result.
     """
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     kept = docs.drop("lang_pred", "score")
@@ -160,7 +236,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         for batch in batches:
             found, sure = [np.zeros(0, object)], [np.zeros(0)]
             for _, _, data, offsets in blocks(batch.column(text)):
-                languages, scores = model.predict(trigram_shares(data, offsets))
+                x = trigram_shares(data, offsets)
+                languages, scores = model.predict(x)
+                if limits:
+                    outside = limits.outside(x, languages, np.diff(offsets))
+                    languages[outside], scores[outside] = UNKNOWN, 0.0
                 found.append(languages)
                 sure.append(scores)
             letter = batch.column(len(names) - 2).to_numpy(zero_copy_only=False).astype(bool)

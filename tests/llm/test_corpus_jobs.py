@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import drop_benchmark_leaks, keep_one_of_each_class
+from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class
 from docrisk.llm import repeats
 from docrisk.llm.divergence import judge_quality
 from docrisk.llm.language import fit_languages, identify_languages
@@ -187,6 +187,17 @@ def test_models_on_held_out_rows(spark):
     assert np.mean([(scored[i].score > 0.5) == q for i, _, _, q in rows if i % 5 == 0]) > 0.9
 
 
+def test_texts_in_a_language_without_labels_are_dropped(spark):
+    # Made-up languages: two families of two, and a fifth one that no label names.
+    rng = random.Random(7)
+    parts = {"en": ["the", "and", "wh", "ing"], "de": ["der", "und", "sch", "keit"], "fr": ["les", "eau", "qu", "ment"],
+             "es": ["los", "cion", "ado", "que"], None: ["szy", "prz", "owa", "nik"]}
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(40)), lang) for i, lang in enumerate(list(parts) * 100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = Counter(r.lang for r in keep_known_languages(spark, docs, "").collect())
+    assert kept[None] == 0 and all(kept[lang] >= 99 for lang in parts if lang)
+
+
 def test_odd_and_empty_tables(docs, nothing, spark):
     assert identify_languages(docs, fit_languages(docs)).filter("text is null or text = ''").select("lang_pred").distinct().collect()[0][0] == "und"
     assert judge_quality(docs).count() == docs.count()
