@@ -355,9 +355,10 @@ FAMILY_SPACE = {
 }
 
 
-def family_search(spark: SparkSession, tables: str, trials: int = 12, seed: int = 42) -> DataFrame:
-    """Seeded draws of (model family, its parameters) scored by stratified
-    10-fold F1 of the malicious class; the best trial is refitted on all rows."""
+def family_search(spark: SparkSession, tables: str, trials: int | None = None, seed: int = 42) -> DataFrame:
+    """All 45 settings of (model family, its parameters), or ``trials`` seeded
+    draws of them, scored by stratified 10-fold F1 of the malicious class; the
+    best trial is refitted on all rows."""
     space = [(fam, dict(zip(p.keys(), vals))) for fam, p in FAMILY_SPACE.items() for vals in itertools.product(*p.values())]
     picks = sorted(range(len(space)), key=lambda i: (hash_rank(seed, i), i))[:trials]
     rows = with_folds(spark, tables, 10, 1)
