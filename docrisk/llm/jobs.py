@@ -10,12 +10,17 @@ from docrisk.llm.language import fit_languages, identify_languages
 from docrisk.llm.leaks import find_leaks
 from docrisk.llm.licences import scan_licences
 from docrisk.llm.mixing import mix_sources
+from docrisk.llm.periodic import collapse_runs
 from docrisk.llm.quality import score_quality
 from docrisk.llm.repeats import remove_repeats
 from docrisk.llm.sharding import shard_documents
 from docrisk.llm.similar import link_similar
+from docrisk.llm.urlfilter import ALLOW, BLOCK, judge_urls
 from docrisk.llm.wordmodel import fit_words, score_texts
 
+# Sites and sections that are taken or left whatever their pages look like.
+URL_RULES = [(BLOCK, "net/"), (ALLOW, "example.net/en/"), (BLOCK, "example.com/de/"), (ALLOW, "org/fr/")]
+
 
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
@@ -92,3 +97,22 @@ def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.words.total).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def page_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page may be taken, by its address."""
+    return judge_urls(spark.read.parquet(f"{tables}/pages.parquet"), URL_RULES)
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs in every document, the one that repeats most, and
+    hashes of all runs and of the text without repetitions."""
+    found = collapse_runs(docs)
+    repeats = F.transform("runs", lambda r: F.struct((r.length / r.period).alias("share"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")))
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    best = F.col("_best")
+    return found.withColumn("_best", F.array_max(repeats)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-best.start).alias("start"), best.length.alias("length"), (-best.period).alias("period"),
+        F.expr("1000 * _best.length div -_best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
