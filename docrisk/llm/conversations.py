@@ -271,9 +271,9 @@ def repair_conversations(
     schema = f"conv_id {own.schema['conv_id'].dataType.simpleString()}, {_EDITED}"
     sizes = own.groupBy("conv_id").agg(F.count("*").alias("_turns"), F.sum(F.octet_length("text")).alias("_bytes"))
     # Each of these stands for a whole piece at least, so they are few.
-    long = sizes.filter((F.col("_turns") > 1 << piece_bits) | (F.col("_bytes") > piece_bytes)).select(F.col("conv_id").alias("_long")).persist()
+    long = sizes.filter((F.col("_turns") > 1 << piece_bits) | (F.col("_bytes") > piece_bytes)).select(F.col("conv_id").alias("_long"))
     is_long = F.col("conv_id").eqNullSafe(F.col("_long"))
-    some = not long.isEmpty()
+    some = not (long := materialize(long)).isEmpty()
     short = own.join(F.broadcast(long), is_long, "left_anti") if some else own
     short = short.repartition("conv_id").sortWithinPartitions("conv_id", *_ORDER).select("conv_id", "turn", "_fault", "role", "text")
     done = short.mapInArrow(_repair_short, schema)
