@@ -38,18 +38,20 @@ def occurrences(text: Column, token: str) -> Column:
     return ((F.length(text) - F.length(F.replace(text, F.lit(token), F.lit("")))) / F.lit(len(token))).cast("long")
 
 
-def bodies(text: Column, opener: str, closer: str) -> Column:
-    """Texts strictly between each opener and the nearest later closer,
-    scanning left to right and resuming after each closer.
-
-    The text is first cut after the last closer: no body can end beyond it,
-    and the cut keeps the lazy pattern linear on files that open many bodies
-    and never close them."""
+def up_to_last(text: Column, closer: str) -> Column:
+    """The text up to its last closer, empty without one. Nothing that the closer
+    ends lies beyond, and the cut keeps lazy patterns linear on files that open
+    much and never close it."""
     tail = F.length(F.substring_index(text, closer, -1))
     keep = (F.length(text) - tail).cast("int")
-    cut = F.when(F.instr(text, closer) > 0, F.substring(text, F.lit(1), keep)).otherwise(F.lit(""))
+    return F.when(F.instr(text, closer) > 0, F.substring(text, F.lit(1), keep)).otherwise(F.lit(""))
+
+
+def bodies(text: Column, opener: str, closer: str) -> Column:
+    """Texts strictly between each opener and the nearest later closer,
+    scanning left to right and resuming after each closer."""
     pattern = f"(?s){_quote(opener)}(.*?){_quote(closer)}"
-    return F.regexp_extract_all(cut, F.lit(pattern), F.lit(1))
+    return F.regexp_extract_all(up_to_last(text, closer), F.lit(pattern), F.lit(1))
 
 
 def _quote(s: str) -> str:
@@ -169,9 +171,11 @@ def metadata_features(text: Column) -> list[Column]:
     title_chars (0 without a title). Copies under other names get the same values."""
     info_id = F.regexp_extract(text, r"/Info\s+([0-9]+)\s+[0-9]+\s+R", 1)
     pattern = F.concat(F.lit(r"(?s)(?<![0-9])"), info_id, F.lit(r"\s+[0-9]+\s+obj(.*?)endobj"))
-    info = F.when(info_id != "", F.call_function("regexp_extract", text, pattern, F.lit(1)))
-    dictionary = F.regexp_extract(info, r"(?s)<<(.*)>>", 0)
-    title = F.regexp_extract(info, r"(?s)/Title\s*\((.*?)\)", 1)
+    info = F.when(info_id != "", F.call_function("regexp_extract", up_to_last(text, "endobj"), pattern, F.lit(1)))
+    opened = F.instr(info, "<<")
+    dictionary = F.when(opened > 0, F.substring(up_to_last(info, ">>"), opened, F.length(info))).otherwise("")
+    dictionary = F.when(F.length(dictionary) >= 4, dictionary).otherwise("")
+    title = F.regexp_extract(up_to_last(info, ")"), r"(?s)/Title\s*\((.*?)\)", 1)
     has_info = F.coalesce(F.length(dictionary) > 0, F.lit(False))
     return [
         F.coalesce(F.instr(text, "/Encrypt") > 0, F.lit(False)).cast("long").alias("encrypted"),
@@ -182,10 +186,11 @@ def metadata_features(text: Column) -> list[Column]:
 
 
 # Text-showing operators: a literal string before Tj, or the strings of an array before TJ.
-# Possessive, so a long string takes no stack.
-TJ_LITERAL = r"\(((?:[^()\\]++|\\.)*+)\)\s*Tj"
-TJ_ARRAY = r"(?s)\[([^\]]*)\]\s*TJ"
-ARRAY_STRING = r"\(((?:[^()\\]++|\\.)*+)\)"
+# Possessive, so a long string takes no stack; an escaped parenthesis opens none.
+TJ_LITERAL = r"(?<!\\)\(((?:[^()\\]++|\\.)*+)\)\s*Tj"
+# An array holds strings, numbers and spaces only, so a run of opening brackets is left at once.
+TJ_ARRAY = r"(?s)\[((?:[-+.0-9\s]++|\((?:[^()\\]++|\\.)*+\)|<[0-9A-Fa-f\s]*+>)*+)\]\s*+TJ"
+ARRAY_STRING = r"(?<!\\)\(((?:[^()\\]++|\\.)*+)\)"
 
 
 def page_text(text: Column) -> Column:
@@ -211,6 +216,10 @@ def text_length(text: Column, candidates: list[Column] | None = None, ocr: Colum
     ]
 
 
+# The error of a file without content, as against an empty one.
+UNREADABLE = "unreadable content"
+
+
 def extract_features(docs: DataFrame, path: str = "file_path", content: str = "content") -> DataFrame:
     """The full feature record of every document, with zero defaults and an
     ``error`` for files that could not be read (empty content)."""
@@ -232,7 +241,7 @@ def extract_features(docs: DataFrame, path: str = "file_path", content: str = "c
         F.lit(0.0).alias("average_embedded_file_size"),
     ]
     wide = t.select("file_path", "_c", *cols)
-    error = F.when(F.col("_c").isNull(), F.lit("unreadable content")).when(F.length("_c") == 0, F.lit("empty file"))
+    error = F.when(F.col("_c").isNull(), F.lit(UNREADABLE)).when(F.length("_c") == 0, F.lit("empty file"))
     return wide.select("file_path", *[F.col(f) for f in S.FEATURES], error.alias("error"))
 
 

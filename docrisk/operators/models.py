@@ -111,7 +111,13 @@ def tree(max_depth: int = 5, min_leaf: int = 1, criterion: str = "gini", max_fea
 
 
 def accuracy_by_depth(model, held_out: DataFrame, depths: list[int], path: str, label: str = S.LABEL) -> dict[int, float]:
-    """Accuracy on ``held_out`` of a fitted tree when it is cut at each of these depths.
+    """Accuracy on ``held_out`` of a fitted tree when it is cut at each of these depths."""
+    found = confusion_by_depth(model, held_out, depths, path, label)
+    return {d: (c["tp"] + c["tn"]) / max(sum(c.values()), 1) for d, c in found.items()}
+
+
+def confusion_by_depth(model, held_out: DataFrame, depths: list[int], path: str, label: str = S.LABEL) -> dict[int, dict[str, int]]:
+    """Confusion counts on ``held_out`` of a fitted tree when it is cut at each of these depths.
 
     A node's split depends on its own rows and features alone, never on the
     depth limit, so the top of a deep tree is a tree of the lower limit. The
@@ -134,8 +140,12 @@ def accuracy_by_depth(model, held_out: DataFrame, depths: list[int], path: str,
             stack += [(node["rightChild"], way), (node["leftChild"], way)]
     leaf = vector_to_array("leaf")[0] if isinstance(model, RandomForestClassificationModel) else F.col("leaf")
     met = model.setLeafCol("leaf").transform(held_out).groupBy(leaf.cast("int").alias("leaf"), label).count().collect()
-    rows = sum(m["count"] for m in met)
-    return {d: sum(m["count"] for m in met if ways[m["leaf"]][: d + 1][-1] == m[label]) / max(rows, 1) for d in depths}
+    names = {(1, 1): "tp", (1, 0): "fp", (0, 1): "fn", (0, 0): "tn"}
+    out = {d: dict.fromkeys(names.values(), 0) for d in depths}
+    for m in met:
+        for d in depths:
+            out[d][names[int(ways[m["leaf"]][: d + 1][-1]), m[label]]] += m["count"]
+    return out
 
 
 def forest(trees: int = 100, max_depth: int = 8, min_leaf: int = 1, max_features: str = "sqrt", weight_col: str | None = None, seed: int = 42, max_bins: int = 64):

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
 from docrisk.operators import extract as X
 from docrisk.session import materialize, scratch_dir
+from docrisk.sources.folders import list_files, read_contents
 from docrisk.sources.sinks import append_features, quarantine_failures
 from docrisk.sources.tables import read_files, read_samples, table_path
 from docrisk.streaming import files as streams
@@ -119,9 +121,48 @@ def extract_corpus_features(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("file_path", *S.FEATURES, "error")
 
 
-def extract_features_stream(spark: SparkSession, tables: str) -> DataFrame:
-    """Features of the landing files as they arrive, each file once across restarts."""
-    out = scratch_dir(spark, f"extract-stream-{_run_id()}")
+def resume_extraction(spark: SparkSession, landing: str, out: str) -> DataFrame:
+    """Extracts the PDF-named files of a folder that have no row yet, and returns
+    the whole feature table: file_path, run and the features.
+
+    ``out`` holds the table and, in ``quarantine``, a message for each file that
+    failed. Rows are only ever appended, each complete in itself, so a run that
+    broke off is simply run again: it takes the files that are still missing.
+    Empty files get a row of zeros. A file that cannot be read gets none, and
+    the next run tries it again.
+    """
+    table = f"{out}/features"
+    fields = [f"{f} {'double' if f in S.DOUBLE_FEATURES else 'long'}" for f in S.FEATURES]
+
+    def so_far() -> DataFrame:
+        schema = ", ".join(["file_path string", "run int", *fields])
+        try:
+            return spark.read.schema(schema).parquet(table)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    done = so_far()
+    run = (done.agg(F.max("run")).first()[0] or 0) + 1
+    files = list_files(spark, landing).filter(X.is_pdf_name(F.col("file_path")))
+    # Only the contents of new files are read.
+    new = materialize(files.join(done.select("file_path"), "file_path", "left_anti"))
+    if new.isEmpty():
+        return done
+    rows = materialize(X.extract_features(read_contents(X.spread(new), landing)))
+    read = F.coalesce(F.col("error") != X.UNREADABLE, F.lit(True))
+    append_features(rows.filter(read).select("file_path", F.lit(run).alias("run"), *S.FEATURES), table)
+    quarantine_failures(rows, f"{out}/quarantine")
+    return so_far()
+
+
+def extract_features_stream(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """Features of the landing files as they arrive, each file once across restarts.
+
+    ``out`` keeps results and progress: a later call with the same folder goes on
+    where the last one stopped. Without it, each call starts anew."""
+    out = out or scratch_dir(spark, f"extract-stream-{_run_id()}")
     arriving = streams.file_row_stream(spark, table_path(tables, "pdf_files"))
     streams.extract_stream(arriving, f"{out}/features", f"{out}/quarantine", f"{out}/progress")
     return streams.read_batches(spark, f"{out}/features")

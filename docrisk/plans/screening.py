@@ -112,10 +112,13 @@ def score_documents_batch(spark: SparkSession, tables: str, bundle_path: str | N
     return v
 
 
-def score_documents_stream(spark: SparkSession, tables: str, bundle_path: str | None = None) -> DataFrame:
-    """Verdicts of the landing files as they arrive, each file once across restarts."""
+def score_documents_stream(spark: SparkSession, tables: str, bundle_path: str | None = None, out: str | None = None) -> DataFrame:
+    """Verdicts of the landing files as they arrive, each file once across restarts.
+
+    ``out`` keeps verdicts and progress: a later call with the same folder and
+    model goes on where the last one stopped. Without it, each call starts anew."""
     bundle = file_bundle(spark, tables, bundle_path)
-    out = scratch_dir(spark, f"verdict-stream-{uuid.uuid4().hex[:12]}")
+    out = out or scratch_dir(spark, f"verdict-stream-{uuid.uuid4().hex[:12]}")
     arriving = streams.file_row_stream(spark, table_path(tables, "pdf_files"))
     streams.score_stream(arriving, bundle, f"{out}/verdicts", f"{out}/failures", f"{out}/progress")
     return streams.read_verdicts(spark, f"{out}/verdicts", f"{out}/failures")

@@ -9,6 +9,7 @@ several small MLlib jobs at once instead of one after another.
 from __future__ import annotations
 
 import itertools
+import json
 import math
 import uuid
 
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from docrisk import schema as S
 from docrisk.functions.columns import hash_unit
 from docrisk.operators import audit, models as M, prepare, split, tests, transform
+from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds
 from docrisk.plans.datasets import labelled_samples
 from docrisk.plans.modeling import fold_metrics, malicious_weight
-from docrisk.session import scratch_dir
+from docrisk.session import materialize, scratch_dir
 from docrisk.sources.tables import read_samples
 
 
@@ -348,44 +350,90 @@ def hash_rank(seed: int, i: int) -> str:
 
 
 FAMILY_SPACE = {
-    "decision_tree": {"max_depth": [3, 5, 8, 12], "min_leaf": [1, 5, 10]},
-    "random_forest": {"trees": [50, 100], "max_depth": [6, 10, 14], "min_leaf": [1, 5]},
-    "gradient_boosting": {"rounds": [20, 40], "rate": [0.05, 0.1, 0.3], "depth": [2, 3, 4]},
-    "logistic_regression": {"C": [0.1, 1.0, 10.0]},
+    "gradient_boosting": {"rate": Range(0.03, 0.3, log=True), "depth": Range(2, 5, whole=True), "subsample": Range(0.5, 1.0)},
+    "random_forest": {"trees": Range(20, 60, whole=True), "max_depth": Range(5, 14, whole=True), "min_leaf": Range(1, 10, whole=True)},
+    "decision_tree": {"min_leaf": Range(1, 20, whole=True)},
+    "logistic_regression": {"C": Range(0.01, 10.0, log=True)},
 }
+# One fit of these families is scored at each of several sizes.
+FAMILY_SIZES = {"gradient_boosting": ("rounds", [10, 15, 20, 25, 30, 40]), "decision_tree": ("max_depth", [3, 4, 5, 6, 8, 10, 14])}
+ROWS_PER_PARTITION = 50_000
+# Fits on small tables wait for Spark's scheduler more than they compute.
+SMALL_FITS = 16
+
+
+def family_estimator(family: str, p: dict, n_train: int):
+    """An unfitted model of one family with these settings."""
+    if family == "decision_tree":
+        return M.tree(p["max_depth"], p["min_leaf"])
+    if family == "random_forest":
+        return M.forest(p["trees"], p["max_depth"], p["min_leaf"])
+    if family == "gradient_boosting":
+        return M.boosted(p["rounds"], p["rate"], p["depth"], p["subsample"])
+    scaler = StandardScaler(inputCol="features", outputCol="z", withMean=True, withStd=True)
+    return Pipeline(stages=[scaler, M.logistic(n_train, p["C"]).setMaxIter(50).setFeaturesCol("z")])
+
+
+def family_search(
+    spark: SparkSession, tables: str, trials: int = 60, at_once: int = 4, k: int = 10, seed: int = 42, model_path: str | None = None
+) -> DataFrame:
+    """``trials`` settings of (model family, its parameters) by stratified ``k``-fold
+    F1 of the malicious class, chosen by a search that learns from those before.
+
+    A fit gives one trial for each of its family's ``FAMILY_SIZES``. The best
+    trial is fitted again on all rows and saved, to ``model_path`` if it is given.
+    """
+    folder = scratch_dir(spark, f"families-{uuid.uuid4().hex[:12]}")
+    rows = M.assemble(M.log1p_columns(with_folds(spark, tables, k, 1), S.FEATURES), S.FEATURES, keep=[S.KEY, S.LABEL, "fold"])
+    rows = materialize(rows)
+    n = rows.count()
+    # Small tables are fitted in one task each: the folds keep the cores busy.
+    data = rows.coalesce(max(1, n // ROWS_PER_PARTITION)).cache()
+    parallel = SMALL_FITS if n < ROWS_PER_PARTITION else M.PARALLEL_FITS
+    search = ParzenSearch(FAMILY_SPACE, seed, random_first=8)
+
+    def task(number: int, family: str, p: dict, fold: int):
+        def run() -> dict:
+            name, sizes = FAMILY_SIZES.get(family, (None, [None]))
+            model = family_estimator(family, p | {name: sizes[-1]}, n * (k - 1) // k).fit(data.filter(F.col("fold") != fold))
+            held_out, path = data.filter(F.col("fold") == fold), f"{folder}/{number}-{fold}"
+            if family == "gradient_boosting":
+                return confusion_by_rounds(model, held_out, sizes, path)
+            return M.confusion_by_depth(model, held_out, sizes, path) if name else {None: confusion(M.scored(model, held_out))}
 
+        return run
 
-def family_search(spark: SparkSession, tables: str, trials: int | None = None, seed: int = 42) -> DataFrame:
-    """All 45 settings of (model family, its parameters), or ``trials`` seeded
-    draws of them, scored by stratified 10-fold F1 of the malicious class; the
-    best trial is refitted on all rows."""
-    space = [(fam, dict(zip(p.keys(), vals))) for fam, p in FAMILY_SPACE.items() for vals in itertools.product(*p.values())]
-    picks = sorted(range(len(space)), key=lambda i: (hash_rank(seed, i), i))[:trials]
-    rows = with_folds(spark, tables, 10, 1)
-    data = M.assemble(M.log1p_columns(rows, S.FEATURES), S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
-    n = data.count()
+    done: list[tuple[str, dict, float, float]] = []
+    number = 0
+    while len(done) < trials:
+        # The longest fits go first.
+        asked = sorted(search.suggest(at_once), key=lambda a: list(FAMILY_SPACE).index(a[0]))
+        settings = [search.settings(*a) for a in asked]
+        found = M.run_concurrently([task(number + i, family, p, f) for i, ((family, _), p) in enumerate(zip(asked, settings)) for f in range(k)], parallel)
+        for i, ((family, units), p) in enumerate(zip(asked, settings)):
+            folds = found[i * k : (i + 1) * k]
+            scores = {size: [f1_and_accuracy(f[size]) for f in folds] for size in folds[0]}
+            own = [(family, p | ({FAMILY_SIZES[family][0]: size} if size else {}), *(sum(x) / k for x in zip(*s))) for size, s in scores.items()]
+            search.tell(family, units, max(x[2] for x in own))
+            done += own
+        number += at_once
+    best = max(range(len(done)), key=lambda t: (done[t][2], -t))
+    chosen = family_estimator(*done[best][:2], n).fit(data)
+    chosen.write().overwrite().save(model_path or f"{folder}/best")
+    data.unpersist()
+    out = [(t, family, json.dumps(p), f1, accuracy, t == best) for t, (family, p, f1, accuracy) in enumerate(done)]
+    return spark.createDataFrame(out, "trial int, family string, params string, f1_mean double, accuracy_mean double, is_best boolean")
 
-    def make(fam, p):
-        if fam == "decision_tree":
-            return lambda: M.tree(p["max_depth"], p["min_leaf"])
-        if fam == "random_forest":
-            return lambda: M.forest(p["trees"], p["max_depth"], p["min_leaf"])
-        if fam == "gradient_boosting":
-            return lambda: M.boosted(p["rounds"], p["rate"], p["depth"], 0.8)
-        return lambda: Pipeline(stages=[
-            StandardScaler(inputCol="features", outputCol="z", withMean=True, withStd=True),
-            M.logistic(int(n * 0.9), p["C"]).setFeaturesCol("z"),
-        ])
 
-    tasks = []
-    for t, i in enumerate(picks):
-        fam, p = space[i]
-        tasks += cv_folds(data, make(fam, p), 10, tag={"trial": t})
-    summary = _summary(M.run_concurrently(tasks), ["trial"])
-    best = max(range(len(picks)), key=lambda t: (summary[(t,)]["f1_mean"], -t))
-    make(*space[picks[best]])().fit(data)
-    out = [(t, space[i][0], str(space[i][1]), summary[(t,)]["f1_mean"], summary[(t,)]["accuracy_mean"], t == best) for t, i in enumerate(picks)]
-    return spark.createDataFrame(out, "trial int, family string, params string, f1_mean double, accuracy_mean double, is_best boolean")
+def confusion(scored: DataFrame) -> dict[str, int]:
+    said, true = F.col("prediction") == 1, F.col(S.LABEL) == 1
+    kinds = {"tp": said & true, "fp": said & ~true, "fn": ~said & true, "tn": ~said & ~true}
+    return scored.agg(*[F.count_if(test).alias(name) for name, test in kinds.items()]).first().asDict()
+
+
+def f1_and_accuracy(c: dict[str, int]) -> tuple[float, float]:
+    """Both are 0 where they are undefined."""
+    return 2 * c["tp"] / max(1, 2 * c["tp"] + c["fp"] + c["fn"]), (c["tp"] + c["tn"]) / max(1, sum(c.values()))
 
 
 # --- cost-sensitive tuning -----------------------------------------------------

@@ -1,15 +1,57 @@
-"""Model searches: which settings they try."""
+"""Model searches: how they choose settings, and what one fit tells about smaller models."""
 
 from __future__ import annotations
 
+import json
+import random
+
+import pytest
+from pyspark.ml.util import DefaultParamsReader
+from pyspark.sql import functions as F
+
+from docrisk import schema as S
+from docrisk.operators import models as M
+from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds
 from docrisk.plans import tuning
 
 
-def test_family_search_tries_every_setting(spark, tables, monkeypatch):
-    # Made-up scores stand in for the fits, so that only the choice of settings is tested.
-    def folds(data, make_estimator, k, tag):
-        return [lambda: {"accuracy": 0.5, "precision": 0.5, "recall": 0.5, "f1": 0.5, **tag}] * k
+def test_search_finds_better_settings_than_random_draws():
+    space = {"flat": {"a": Range(0.0, 1.0)}, "steep": {"a": Range(0.001, 10.0, log=True), "b": Range(1, 50, whole=True)}}
+
+    def worth(family: str, p: dict) -> float:
+        return 0.3 if family == "flat" else 1 - abs(p["a"] - 0.1) / 10 - abs(p["b"] - 33) / 50
+
+    gain = 0.0
+    for seed in range(10):
+        search, rng = ParzenSearch(space, seed), random.Random(seed)
+        while len(search.scored) < 60:
+            for family, units in search.suggest(4):
+                p = search.settings(family, units)
+                assert all(space[family][k].low <= v <= space[family][k].high for k, v in p.items())
+                search.tell(family, units, worth(family, p))
+        late = [s for s, _, _ in search.scored[30:]]
+        drawn = [worth(f, {k: r.at(rng.random()) for k, r in space[f].items()}) for f in rng.choices(list(space), k=300)]
+        gain += sum(late) / len(late) - sum(drawn) / len(drawn)
+    assert gain / 10 > 0.1
+    assert ParzenSearch(space, 3).suggest(8) == ParzenSearch(space, 3).suggest(8)
+
+
+def test_first_rounds_are_the_model_of_fewer_rounds(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [(i, *(x := [rng.gauss(0, 1) for _ in range(3)]), int(x[0] * x[1] + 0.5 * rng.gauss(0, 1) > 0)) for i in range(500)]
+    data = M.assemble(spark.createDataFrame(rows, f"{S.KEY} long, a double, b double, c double, {S.LABEL} long"), list("abc"))
+    train, test = data.filter(F.col(S.KEY) % 3 != 0), data.filter(F.col(S.KEY) % 3 == 0)
+    found = confusion_by_rounds(M.boosted(9, 0.3, 3, 1.0).fit(train), test, [1, 4, 9], str(tmp_path / "model"))
+    for rounds, counts in found.items():
+        assert counts == tuning.confusion(M.scored(M.boosted(rounds, 0.3, 3, 1.0).fit(train), test))
+
 
-    monkeypatch.setattr(tuning, "cv_folds", folds)
-    rows = tuning.family_search(spark, tables).collect()
-    assert len({(r.family, r.params) for r in rows}) == len(rows) == 45
+def test_best_model_of_a_search_is_saved(spark, tables, tmp_path):
+    path = str(tmp_path / "best")
+    rows = tuning.family_search(spark, tables, trials=4, k=2, model_path=path).collect()
+    best = [r for r in rows if r.is_best]
+    assert len(rows) >= 4 and len(best) == 1 and best[0].f1_mean == max(r.f1_mean for r in rows) > 0.8
+    assert len({(r.family, r.params) for r in rows}) == len(rows) and all(json.loads(r.params) for r in rows)
+    data = M.assemble(M.log1p_columns(tuning.with_folds(spark, tables, 2, 1), S.FEATURES), S.FEATURES)
+    model = DefaultParamsReader.loadParamsInstance(path, spark.sparkContext)
+    assert M.scored(model, data).agg(F.avg((F.col("prediction") == F.col(S.LABEL)).cast("double"))).first()[0] == pytest.approx(best[0].accuracy_mean, abs=0.05)
