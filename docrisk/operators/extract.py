@@ -133,6 +133,28 @@ def nonstandard_port(text: Column) -> Column:
     return F.coalesce(text.rlike(PORT_PATTERN), F.lit(False)).cast("long").alias("uses_nonstandard_port")
 
 
+# What follows each 'http://' or 'https://', inside another address too, up to a
+# space, a control character or a mark that ends the server's part.
+AUTHORITY_PATTERN = r"""(?=https?://([^\x00-\x20/\\?#()<>\[\]{}"']*))"""
+
+
+def linked_hosts(files: DataFrame, content: str = "content") -> DataFrame:
+    """Hosts that files link to: (host, files, contents, port_files).
+
+    ``files`` counts the rows that name a host, ``contents`` their distinct
+    contents, and ``port_files`` those that add a port of four digits or more.
+    Hosts compare without regard to the case of A-Z.
+    """
+    servers = F.transform(F.regexp_extract_all(decoded(content), F.lit(AUTHORITY_PATTERN), F.lit(1)), lambda a: F.substring_index(a, "@", -1))
+    host = lambda s: F.translate(F.substring_index(s, ":", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    ported = F.filter(servers, lambda s: F.rlike(s, F.lit("^[^:]*:[0-9]{4}")))
+    named = [F.transform(F.array_distinct(F.transform(group, host)), lambda h: F.struct(h.alias("host"), F.lit(port).alias("port"))) for group, port in ((servers, False), (ported, True))]
+    found = files.select(F.sha2(content, 256).alias("_content"), F.explode(F.concat(*named)).alias("_h")).select("_content", "_h.*").filter("host != ''")
+    return found.groupBy("host").agg(
+        F.count_if(~F.col("port")).alias("files"), F.count_distinct("_content").alias("contents"), F.count_if("port").alias("port_files")
+    )
+
+
 def keyword_cooccurrence(text: Column, keywords: list[str] = S.BEHAVIOURAL_KEYWORDS, min_hits: int = 2) -> Column:
     """Number of object bodies holding at least ``min_hits`` distinct keywords."""
 

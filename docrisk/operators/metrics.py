@@ -148,6 +148,28 @@ def precision_recall_curve(scored: DataFrame, by: list[str] | None = None) -> Da
 SWEEP_THRESHOLDS = [0.5, 0.4, 0.3, 0.25, 0.2, 0.15, 0.1]
 
 
+def paired_comparison(scored: DataFrame, threshold: float = 0.5, label: str = S.LABEL) -> DataFrame:
+    """Every two models on the samples that both scored, one row per pair of names.
+
+    Samples are first counted by their label and by which models scored and
+    flagged them. There are few such patterns, and pairs are read from them.
+    ``statistic`` is McNemar's, NULL if the two models are right on the same samples.
+    """
+    flags = F.array_sort(F.collect_list(F.struct(F.col("model_name").alias("model"), (F.col("score") >= threshold).alias("flag"))))
+    patterns = scored.groupBy(S.KEY, label).agg(flags.alias("flags")).groupBy(label, "flags").agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.flatten(F.transform("flags", lambda a, i: F.transform(F.slice("flags", i + 2, F.size("flags")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    p = patterns.select(label, "n", F.explode(pairs).alias("p"))
+    bad = F.col(label) == 1
+    a, b = F.col("p.a.flag") == bad, F.col("p.b.flag") == bad
+    count = lambda test: F.sum(F.when(test, F.col("n")).otherwise(F.lit(0)))
+    out = p.groupBy(F.col("p.a.model").alias("model_a"), F.col("p.b.model").alias("model_b")).agg(
+        F.sum("n").alias("rows"), count(a & b).alias("both_right"), count(a & ~b).alias("only_a_right"), count(~a & b).alias("only_b_right"),
+        count(~a & ~b).alias("both_wrong"), count(bad).alias("positives"), count(bad & a).alias("caught_a"), count(bad & b).alias("caught_b"),
+    )
+    gap, differ = F.col("only_a_right") - F.col("only_b_right"), F.col("only_a_right") + F.col("only_b_right")
+    return out.withColumn("statistic", F.try_divide((gap * gap).cast("double"), differ))
+
+
 def threshold_sweep(scored: DataFrame, thresholds: list[float] = SWEEP_THRESHOLDS, by: list[str] | None = None) -> DataFrame:
     """Confusion counts, precision (0.0 if nothing flagged), recall and F1 at each
     threshold; ``chosen`` marks the first threshold with the fewest misses."""

@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 
 from docrisk import schema as S
 from docrisk.operators.moments import complete_rows, feature_moments, label_correlation, pairwise_pearson
-from docrisk.operators.shapes import to_long
+from docrisk.operators.shapes import running_totals, to_long, value_counts
+from docrisk.session import materialize
+
+# A value is common if more than one row in this many holds it.
+COMMON = 1000
 
 
 def _ordered(features: list[str]) -> DataFrame:
@@ -179,31 +183,29 @@ def drop_correlated(rows: DataFrame, features: list[str] = S.FEATURES, threshold
     return correlated_decisions(pairs, features, threshold).drop("pos")
 
 
+def mid_ranks(rows: DataFrame, features: list[str]) -> DataFrame:
+    """Every value replaced by its mid-rank in its column: equal values get the
+    mean of their places, counted from 1. Rows come without NULLs, in any order.
+
+    Ranks come from value counts and their running totals. Values that many rows
+    share, at most ``COMMON`` in a column, are looked up in every task; the rest
+    are joined by value, of which none is frequent.
+    """
+    numbered = materialize(rows.select(F.monotonically_increasing_id().alias("_row"), *features))
+    long = to_long(numbered, features, ["_row"])
+    counts = running_totals(value_counts(long), ["feature"], "value", ["n"])
+    ranks = materialize(counts.select("feature", "value", "n", (F.col("n_cum") - (F.col("n") - 1) / 2).alias("rank")))
+    many = F.col("n") * COMMON > numbered.count()
+    found = long.join(F.broadcast(ranks.filter(many).drop("n")), ["feature", "value"], "left")
+    rare = found.filter(F.col("rank").isNull()).drop("rank").join(ranks.filter(~many).drop("n"), ["feature", "value"])
+    whole = found.filter(F.col("rank").isNotNull()).unionByName(rare)
+    return whole.groupBy("_row").agg(*[F.max(F.when(F.col("feature") == f, F.col("rank"))).alias(f) for f in features]).drop("_row")
+
+
 def spearman_pairs(rows: DataFrame, features: list[str]) -> DataFrame:
     """Spearman rank correlation (ties get mid-ranks) for every ordered pair,
-    NULL for a constant column; MLlib ranks each column with a distributed sort."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
-
-    spark = rows.sparkSession
-    vec = VectorAssembler(inputCols=features, outputCol="_v").transform(
-        rows.select(*[F.col(f).cast("double").alias(f) for f in features])
-    ).select("_v")
-    spread = {r["feature"]: (r["min"], r["max"]) for r in feature_moments(rows, features).collect()}
-    constant = {f for f, (lo, hi) in spread.items() if lo is None or lo == hi}
-    matrix = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
-    out = []
-    for i, a in enumerate(features):
-        for j, b in enumerate(features):
-            if a in constant or b in constant:
-                r = None
-            elif i == j:
-                r = 1.0
-            else:
-                r = float(matrix[i, j])
-                r = None if r != r else r
-            out.append((a, b, r))
-    return spark.createDataFrame(out, "a string, b string, r double")
+    NULL for a constant column."""
+    return pairwise_pearson(materialize(mid_ranks(rows, features)), features)
 
 
 def drop_rank_correlated(rows: DataFrame, features: list[str] = S.FEATURES, threshold: float = 0.9) -> DataFrame:

@@ -8,7 +8,7 @@ in a single projection, which Catalyst folds and codegen keeps in one stage.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
@@ -121,6 +121,22 @@ def minmax_scale(df: DataFrame, features: list[str] = S.FEATURES, key: str = S.K
     return df.select(key, *exprs).unpivot([key], features, "feature", "value")
 
 
+def absent_columns(df: DataFrame, features: list[str]) -> list[str]:
+    """The features that a table lacks, in order."""
+    return [f for f in features if f not in df.columns]
+
+
+def aligned(df: DataFrame, features: list[str]) -> dict[str, Column]:
+    """Each feature by name as a double: 0 if the table lacks it, and for NULL and NaN."""
+    lacking = set(absent_columns(df, features))
+    return {f: F.lit(0.0) if f in lacking else F.coalesce(F.nanvl(F.col(f).cast("double"), F.lit(0.0)), F.lit(0.0)) for f in features}
+
+
+def align_features(df: DataFrame, features: list[str], keep: list[str]) -> DataFrame:
+    """The ``keep`` columns and ``features``, an array in the model's order."""
+    return df.select(*keep, F.array(*aligned(df, features).values()).alias("features"))
+
+
 def model_vector(df: DataFrame, spec: list[tuple[str, float | None]], key: str = S.KEY) -> DataFrame:
     """(key, features array<double>) of log1p(min(coalesce(x, 0), cap)) in the order of ``spec``;
     a feature whose cap is None is only logged."""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
+from docrisk.functions.columns import utc_month
 from docrisk.operators import audit, clean, information, profile, select, tests
 from docrisk.operators.prepare import zero_filled
 from docrisk.plans.datasets import CUTOFF, feature_caps, labelled_samples, samples, training_rows
@@ -23,6 +24,7 @@ from docrisk.plans.sqlparts import (
     nearest_rank_cte,
     with_,
 )
+from docrisk.sources.tables import read_samples
 
 FEATS = feature_list()
 
@@ -208,16 +210,23 @@ CONSTANT_COLUMNS = ["file_path", "sha256", "source", "collected_at", "ingested_a
 
 
 def drop_constant(spark: SparkSession, tables: str) -> DataFrame:
-    return select.drop_constant(samples(spark, tables), CONSTANT_COLUMNS)
+    """Distinct values of every column as delivered: NaN is a value, and repeated deliveries add none."""
+    return select.drop_constant(read_samples(spark, tables), CONSTANT_COLUMNS)
 
 
-DROP_CONSTANT_SQL = with_(SAMPLES_CTE) + " UNION ALL ".join(
+DROP_CONSTANT_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_distinct, "
-    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) = 1 AS constant FROM samples"
+    f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) = 1 AS constant FROM pdf_samples"
     for c in CONSTANT_COLUMNS
 )
 
 
+def feature_drift_by_source(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each feed's features lie from those of the other feeds in the same month."""
+    rows = samples(spark, tables).withColumn("month", utc_month("collected_at"))
+    return tests.ks_against_others(rows.select("source", "month", *S.FEATURES), S.FEATURES, "source", ["month"])
+
+
 def variance_report(spark: SparkSession, tables: str) -> DataFrame:
     return select.variance_report(samples(spark, tables).select(*S.FEATURES))
 

@@ -30,6 +30,14 @@ def samples(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.distinct_samples(read_samples(spark, tables))
 
 
+def select_numeric(spark: SparkSession, tables: str) -> DataFrame:
+    """The numeric columns of the delivered rows, as delivered, without the label."""
+    return clean.numeric_columns(read_samples(spark, tables).dropDuplicates([S.KEY]), exclude=[S.LABEL])
+
+
+SELECT_NUMERIC_SQL = f"SELECT DISTINCT sample_id, {feature_list()} FROM pdf_samples"
+
+
 def labelled_samples(spark: SparkSession, tables: str) -> DataFrame:
     return prepare.labelled(samples(spark, tables))
 

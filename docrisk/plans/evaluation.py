@@ -62,6 +62,25 @@ EVALUATE_DEPLOYED_MODELS_SQL = SCORED + (
 )
 
 
+def paired_model_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Which of two deployed models is right more often on the samples that both scored."""
+    scored = scored_rows(spark, tables).filter(F.col(S.LABEL).isin(0, 1) & ~F.isnan("score"))
+    return metrics.paired_comparison(scored)
+
+
+PAIRED_MODEL_COMPARISON_SQL = SCORED + (
+    "SELECT *, CASE WHEN only_a_right + only_b_right > 0 THEN pow(only_a_right - only_b_right, 2) / (only_a_right + only_b_right) END AS statistic FROM ("
+    "SELECT a.model_name AS model_a, b.model_name AS model_b, count(*) AS rows, "
+    + ", ".join(
+        f"count(*) FILTER (WHERE (((a.score >= 0.5) = (a.label = 1)) = {x}) AND (((b.score >= 0.5) = (b.label = 1)) = {y})) AS {name}"
+        for name, x, y in (("both_right", True, True), ("only_a_right", True, False), ("only_b_right", False, True), ("both_wrong", False, False))
+    )
+    + ", count(*) FILTER (WHERE a.label = 1) AS positives, count(*) FILTER (WHERE a.label = 1 AND a.score >= 0.5) AS caught_a, "
+    "count(*) FILTER (WHERE a.label = 1 AND b.score >= 0.5) AS caught_b FROM scored a JOIN scored b ON a.sample_id = b.sample_id AND a.model_name < b.model_name "
+    "WHERE a.label IN (0, 1) AND NOT isnan(a.score) AND NOT isnan(b.score) GROUP BY ALL)"
+)
+
+
 def classification_report(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.classification_report(scored_rows(spark, tables))
 

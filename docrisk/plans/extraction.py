@@ -54,6 +54,11 @@ def nonstandard_port(spark: SparkSession, tables: str) -> DataFrame:
     return _text(spark, tables).select("file_path", X.nonstandard_port(F.col("raw")))
 
 
+def linked_hosts(spark: SparkSession, tables: str) -> DataFrame:
+    """Hosts that any of the files links to, for block lists."""
+    return X.linked_hosts(_files(spark, tables))
+
+
 def keyword_cooccurrence(spark: SparkSession, tables: str) -> DataFrame:
     return _text(spark, tables).select("file_path", X.keyword_cooccurrence(F.col("raw")))
 

@@ -153,14 +153,16 @@ def out_of_fold(rows: DataFrame, make_estimator, features: list[str], k: int, pa
     return out
 
 
-def fold_metrics(oof: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Accuracy and class-1 precision, recall and F1 per fold (0.0 when undefined)."""
+def fold_metrics(oof: DataFrame, by: list[str] | None = None, weight: str | None = None) -> DataFrame:
+    """Accuracy and class-1 precision, recall and F1 per fold (0.0 when undefined);
+    the ``weight`` column says how many samples a row stands for."""
     by = by or ["fold"]
     pred = F.col("prediction") == 1
     pos = F.col(S.LABEL) == 1
+    count = lambda test: F.sum(F.when(test, F.col(weight) if weight else F.lit(1)).otherwise(F.lit(0)))
     g = oof.groupBy(*by).agg(
-        F.count_if(pred & pos).alias("tp"), F.count_if(pred & ~pos).alias("fp"), F.count_if(~pred & pos).alias("fn"), F.count(F.lit(1)).alias("n"),
-        F.count_if(pred == pos).alias("ok"),
+        count(pred & pos).alias("tp"), count(pred & ~pos).alias("fp"), count(~pred & pos).alias("fn"), count(F.lit(True)).alias("n"),
+        count(pred == pos).alias("ok"),
     )
     p = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")), F.lit(0.0))
     r = F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn")), F.lit(0.0))

@@ -7,6 +7,7 @@ same saved preprocessing, order, threshold and extraction configuration.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +18,15 @@ from docrisk.functions.columns import hash_unit
 from docrisk.operators import bundle as B
 from docrisk.operators import extract as X
 from docrisk.operators import models as M
-from docrisk.operators import prepare
+from docrisk.operators import prepare, transform
 from docrisk.plans.datasets import model_spec
 from docrisk.session import materialize, scratch_dir
 from docrisk.sources.sinks import write_verdicts
 from docrisk.sources.tables import read_files, read_samples, table_path
 from docrisk.streaming import files as streams
 
+log = logging.getLogger(__name__)
+
 
 def screening_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct deliveries with a label, de-duplicated on features plus label;
@@ -84,6 +87,18 @@ def train_screening_model(spark: SparkSession, tables: str, bundle_path: str | N
     return scored
 
 
+def score_feature_table(rows: DataFrame, bundle: B.Bundle, key: str = S.KEY) -> DataFrame:
+    """Score and prediction of feature rows that were extracted elsewhere.
+
+    The model's features are taken by name, and a column that the table lacks
+    counts as 0. Those columns are named in a warning."""
+    if absent := transform.absent_columns(rows, bundle.prep.features):
+        log.warning("%d of the model's columns are absent and count as 0: %s", len(absent), ", ".join(absent))
+    filled = rows.select(key, *[c.alias(f) for f, c in transform.aligned(rows, bundle.prep.features).items()])
+    label = F.when(F.col("prob_malicious") >= bundle.threshold, S.VERDICT_MALICIOUS).otherwise(S.VERDICT_BENIGN)
+    return bundle.score(filled, key).select(key, F.col("prob_malicious").alias("score"), label.alias("prediction"))
+
+
 def file_bundle(spark: SparkSession, tables: str, bundle_path: str | None = None) -> B.Bundle:
     """The saved model for scoring files. Without a path, one is trained on the
     labelled files' own extracted features and saved first."""

@@ -22,6 +22,7 @@ from docrisk import schema as S
 from docrisk.functions.columns import hash_unit
 from docrisk.operators import audit, models as M, prepare, split, tests, transform
 from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds
+from docrisk.operators.shapes import to_long
 from docrisk.plans.datasets import labelled_samples
 from docrisk.plans.modeling import fold_metrics, malicious_weight
 from docrisk.session import materialize, scratch_dir
@@ -511,27 +512,32 @@ def single_feature_power(spark: SparkSession, tables: str, k: int = 10, C: float
     stratified 10-fold cross-validation; ranked by mean F1 of the malicious class.
 
     All features x folds models are fitted together: every Newton step is one
-    grouped aggregate of gradients and Hessians over the long table, with the
-    current coefficients (one row per model) broadcast.
+    grouped aggregate of gradients and Hessians, with the current coefficients
+    (one row per model) broadcast. Models are fitted on counts of equal values,
+    so their table grows with the distinct values of a feature, not with the rows.
     """
     rows = with_folds(spark, tables, k, 1)
-    long = rows.select(S.KEY, S.LABEL, "fold", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in S.FEATURES
-    ])).alias("_p")).select(S.KEY, S.LABEL, "fold", "_p.feature", "_p.x")
+    long = to_long(rows, S.FEATURES, [S.LABEL, "fold"]).withColumnRenamed("value", "x")
+    long = long.groupBy("feature", "x", S.LABEL, "fold").agg(F.count(F.lit(1)).alias("n")).cache()
     # Each row trains the k - 1 models whose held-out fold is not its own.
     others = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda m: m != F.col("fold"))
-    train = long.select("*", F.explode(others).alias("model_fold")).cache()
-    st = train.groupBy("feature", "model_fold").agg(F.avg("x").alias("mu"), F.stddev_pop("x").alias("sd"))
+    train = long.select("feature", "x", S.LABEL, "n", F.explode(others).alias("model_fold"))
+    train = train.groupBy("feature", "x", S.LABEL, "model_fold").agg(F.sum("n").alias("n")).cache()
+    mean = train.groupBy("feature", "model_fold").agg((F.sum(F.col("n") * F.col("x")) / F.sum("n")).alias("mu"))
+    off = F.col("x") - F.col("mu")
+    st = train.join(F.broadcast(mean), ["feature", "model_fold"]).groupBy("feature", "model_fold").agg(
+        F.first("mu").alias("mu"), F.sqrt(F.sum(F.col("n") * off * off) / F.sum("n")).alias("sd")
+    )
     st = st.withColumn("sd", F.when((F.col("sd") == 0) | F.col("sd").isNull(), F.lit(1.0)).otherwise(F.col("sd"))).cache()
     z = (F.col("x") - F.col("mu")) / F.col("sd")
     params = {(r["feature"], r["model_fold"]): (0.0, 0.0) for r in st.select("feature", "model_fold").collect()}
-    tz = train.join(F.broadcast(st), ["feature", "model_fold"]).select("feature", "model_fold", z.alias("z"), F.col(S.LABEL).cast("double").alias("y")).cache()
+    tz = train.join(F.broadcast(st), ["feature", "model_fold"]).select("feature", "model_fold", "n", z.alias("z"), F.col(S.LABEL).cast("double").alias("y")).cache()
     for _ in range(iterations):
         pt = spark.createDataFrame([(f, m, b, w) for (f, m), (b, w) in params.items()], "feature string, model_fold int, b double, w double")
         p = 1 / (1 + F.exp(-(F.col("b") + F.col("w") * F.col("z"))))
-        q = p * (1 - p)
+        q, miss = F.col("n") * p * (1 - p), F.col("n") * (p - F.col("y"))
         agg = tz.join(F.broadcast(pt), ["feature", "model_fold"]).groupBy("feature", "model_fold").agg(
-            F.sum(p - F.col("y")).alias("gb"), F.sum((p - F.col("y")) * F.col("z")).alias("gw"),
+            F.sum(miss).alias("gb"), F.sum(miss * F.col("z")).alias("gw"),
             F.sum(q).alias("hbb"), F.sum(q * F.col("z")).alias("hbw"), F.sum(q * F.col("z") * F.col("z")).alias("hww"),
         ).collect()
         moved = 0.0
@@ -554,8 +560,8 @@ def single_feature_power(spark: SparkSession, tables: str, k: int = 10, C: float
     # One row per (feature, fold) model.
     test = long.join(F.broadcast(fitted), ["feature", "fold"])
     score = 1 / (1 + F.exp(-(F.col("b") + F.col("w") * (F.col("x") - F.col("mu")) / F.col("sd"))))
-    s = test.select("feature", "fold", S.LABEL, (score >= 0.5).cast("long").alias("prediction"))
-    m = fold_metrics(s, ["feature", "fold"]).groupBy("feature").agg(
+    s = test.select("feature", "fold", S.LABEL, "n", (score >= 0.5).cast("long").alias("prediction"))
+    m = fold_metrics(s, ["feature", "fold"], "n").groupBy("feature").agg(
         F.avg("accuracy").alias("accuracy"), F.avg("recall").alias("recall"), F.avg("f1").alias("f1")
     )
     order = Window.orderBy(F.col("f1").desc(), F.col("feature"))

@@ -19,6 +19,8 @@ CASES = [
     ("sample_per_class", D.sample_per_class, D.SAMPLE_PER_CLASS_SQL, ["sample_id"]),
     ("class_weights", D.class_weights, D.CLASS_WEIGHTS_SQL, ["sample_id"]),
     ("path_stem", D.path_stem, D.PATH_STEM_SQL, ["sample_id"]),
+    ("select_numeric", D.select_numeric, D.SELECT_NUMERIC_SQL, ["sample_id"]),
+    ("paired_model_comparison", E.paired_model_comparison, E.PAIRED_MODEL_COMPARISON_SQL, ["model_a", "model_b"]),
     ("encode_categorical", D.encode_categorical, D.ENCODE_CATEGORICAL_SQL, ["sample_id"]),
     ("impute_median", D.impute_median, D.IMPUTE_MEDIAN_SQL, ["sample_id"]),
     ("trim_outliers", D.trim_outliers, D.TRIM_OUTLIERS_SQL, []),
