@@ -4,7 +4,9 @@ Two histograms describe a text: its characters by class, and how often the
 commonest words of its language stand in it. Each is compared with the same
 histogram over all texts of that language by the Jensen-Shannon distance. A
 text is too short to be judged below a minimum length, and then passes this
-rule; plain counts (words, symbols, repeated lines and phrases) are returned
+rule. One with far fewer common words than its nearest language has is taken to
+be in another language: only its shares of letters, digits and marks are judged,
+which languages have in common. Plain counts (words, symbols, repeated lines and phrases) are returned
 beside it.
 """
 
@@ -35,6 +37,8 @@ MIN_CHARACTERS = 200
 MIN_WORDS = 50
 MAX_CHARACTER_DISTANCE = 0.28
 MAX_WORD_DISTANCE = 0.3
+# A text of a language holds this share at least of the language's usual common words.
+MIN_COMMON_SHARE = 0.5
 
 
 def _total(values: Column) -> Column:
@@ -147,22 +151,26 @@ def judge_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
 
     ``base_failed``: fewer than 10 words, or over a fifth of them in repeated
     runs of five. ``kept``: not failed, and neither distance above its limit.
-    A text without any common word of a known language is compared with the
-    nearest language's characters. Null and empty texts have 0 words and fail.
+    A text in no known language has an empty ``language`` and no word distance.
+    Null and empty texts have 0 words and fail; repeated rows are judged alike.
     """
     described = materialize(describe_texts(docs, doc_id, text))
     references = language_references(described)
 
-    def nearest(column: str, which: int) -> Column:
-        distances = {
-            x: jensen_shannon(_shares(F.col(column)), F.array(*[F.lit(v) for v in shares[which]]))
-            for x, shares in references.items()
-        }
-        least = F.array_min(F.array(*distances.values())) if distances else F.lit(0.0)
-        return reduce(lambda out, x: F.when(F.col("language") == x, distances[x]).otherwise(out), distances, least)
+    def by_language(value, otherwise: Column) -> Column:
+        return reduce(lambda out, x: F.when(F.col("language") == x, value(*references[x])).otherwise(out), references, otherwise)
 
-    characters = F.when(F.col("word_chars") >= MIN_CHARACTERS, nearest("characters", 0))
-    words = F.when(F.col("n_words") >= MIN_WORDS, nearest("words", 1))
+    def distance(column: Column, shares: list[float]) -> Column:
+        return jensen_shannon(_shares(column), F.array(*[F.lit(v) for v in shares]))
+
+    # Small letters, other alphabets and capitals are letters in any language.
+    letters = F.concat(F.array(_total(F.slice("characters", 1, 3))), F.slice("characters", 4, len(CHARACTER_CLASSES)))
+    least = F.least(F.lit(1.0), F.lit(1.0), *[distance(letters, [sum(c[:3]), *c[3:]]) for c, _ in references.values()]) if references else F.lit(0.0)
+    known = 1 - F.element_at(_shares(F.col("words")), -1)
+    own = F.when(known >= by_language(lambda _, w: F.lit(MIN_COMMON_SHARE * (1 - w[-1])), F.lit(2.0)), F.col("language")).otherwise("")
+    described = described.withColumn("language", own)
+    characters = F.when(F.col("word_chars") >= MIN_CHARACTERS, by_language(lambda c, _: distance(F.col("characters"), c), least))
+    words = F.when(F.col("n_words") >= MIN_WORDS, by_language(lambda _, w: distance(F.col("words"), w), F.lit(None).cast("double")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     far = F.coalesce(F.col("character_distance") > MAX_CHARACTER_DISTANCE, F.lit(False)) | F.coalesce(
         F.col("word_distance") > MAX_WORD_DISTANCE, F.lit(False)

@@ -86,7 +86,9 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of every document without the passages that stand elsewhere too."""
-    return remove_repeats(_documents(spark, tables)).drop("kept")
+    found = remove_repeats(_documents(spark, tables))
+    # A cut may part the bytes of a character.
+    return found.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string"))).drop("kept")
 
 
 def language_model_scores(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """Licence scan with a positional index of rare words.
 
 Licence notices are templates of words. Each template has a mandatory key
-phrase, and the key phrase's rarest word in the corpus (highest inverse
-document frequency) is its entry in the index. A text is looked up only by
-those rare words: each place where one stands gives the template and the
-position at which the template would have to start. The key phrase is then
-verified word by word, and the template's other words are matched at their
-relative positions, weighted by rarity, to give the score.
+phrase, and the two rarest words of the phrase in the corpus (highest inverse
+document frequency) are its entries in the index. A text is looked up only by
+such rare words: each place where one stands gives the template and the position
+at which the template would have to start. Only starts that both words name are
+followed up. The key phrase is then verified word by word, and the template's
+other words are matched at their relative positions, weighted by rarity, to give
+the score, which a notice needs for its label.
 
 All work is done inside the row of a text with SQL functions, so nothing but a
 small table of word frequencies is shuffled.
@@ -33,20 +34,31 @@ NAMES = [
 NOTICES = [
     ("agpl-3.0", "gnu affero general public license", "affero general public license"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "source and binary forms"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "use in source and binary forms"),
     ("cc-by-4.0", "licensed under cc by 4 0", "cc by 4 0"),
     ("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc 4 0"),
     ("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa 4 0"),
     ("cc0-1.0", "released under cc0 1 0 universal", "cc0 1 0"),
-    ("gpl-2.0", "licensed under the gnu general public license version 2", "general public license version 2"),
-    ("gpl-3.0", "licensed under the gnu general public license version 3", "general public license version 3"),
+    ("gpl-2.0", "gnu general public license version 2", "gnu general public license version 2"),
+    ("gpl-2.0", "gnu general public license v2", "gnu general public license v2"),
+    ("gpl-3.0", "gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-3.0", "gnu general public license v3", "gnu general public license v3"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "modify and or distribute this software"),
     ("lgpl", "gnu lesser general public license", "lesser general public license"),
     ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "person obtaining a copy of this software"),
-    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("mpl-1.1", "mozilla public license 1 1", "mozilla public license 1 1"),
+    ("mpl-1.1", "mozilla public license version 1 1", "mozilla public license version 1 1"),
+    ("mpl-2.0", "mozilla public license 2 0", "mozilla public license 2 0"),
+    ("mpl-2.0", "mozilla public license v 2 0", "mozilla public license v 2 0"),
+    ("mpl-2.0", "mozilla public license version 2 0", "mozilla public license version 2 0"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
 
+# Share of a notice's words, weighed by rarity, that a text must hold in place.
+MIN_SHARE = 0.5
+# Index entries of a template that must name the same start.
+VOTES = 2
+
 
 def _templates() -> list[dict]:
     rows = [{"label": label, "words": phrase.split(), "key": phrase.split(), "named": True} for label, phrase in NAMES]
@@ -86,8 +98,8 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rarity = word_rarity(docs, sorted({w for t in templates for w in t["words"]}), text)
     index: dict[str, list[tuple[int, int]]] = {}
     for number, t in enumerate(templates):
-        at = max(range(len(t["key"])), key=lambda i: (rarity[t["key"][i]], -i))
-        index.setdefault(t["key"][at], []).append((number, t["key_at"] + at))
+        for at in sorted(range(len(t["key"])), key=lambda i: (-rarity[t["key"][i]], i))[:VOTES]:
+            index.setdefault(t["key"][at], []).append((number, t["key_at"] + at))
 
     words = F.col("_words")
 
@@ -123,7 +135,10 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rare = list(index)
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_words(F.col(text)).alias("_words"))
     places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(rare), i)))
-    looked_up = texts.select("doc_id", "_words", F.flatten(F.transform(places, entries)).alias("_found"))
+    voted = texts.select("doc_id", "_words", F.array_sort(F.flatten(F.transform(places, entries))).alias("_votes"))
+    # In order, equal starts are neighbours.
+    agreed = F.transform("_votes", lambda m, i: F.when(F.get("_votes", i + (VOTES - 1)) == m, m))
+    looked_up = voted.select("doc_id", "_words", F.array_compact(agreed).alias("_found"))
     verified = looked_up.select(
         "doc_id", F.size("_words").cast("long").alias("n_words"),
         F.when(
@@ -139,7 +154,9 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
             ),
         ).alias("places"),
     )
-    places = F.coalesce("places", F.array().cast("array<struct<label:string,named:boolean,start:bigint,share:double>>"))
+    places = F.coalesce(
+        F.filter("places", lambda p: p["named"] | (p["share"] >= MIN_SHARE)), F.array().cast("array<struct<label:string,named:boolean,start:bigint,share:double>>")
+    )
     named = F.filter("places", lambda p: p["named"])
 
     def joined(found: Column) -> Column:

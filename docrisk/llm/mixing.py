@@ -63,12 +63,14 @@ def mix_sources(
     """``docs`` with size, source_size, target and copies added.
 
     ``copies`` is how often the mix takes the document, 0 to ``repeats``. Null
-    texts have size 0; a null source is a source of its own; repeated rows are
-    decided alike. Columns of ``docs`` with these names are replaced. The
-    result is the same in every run.
+    texts have size 0; a null source is a source of its own. Rows that share are told apart by their texts, and those without an id by their place in the
+    input too; rows equal in id and text are decided alike. Columns of
+    ``docs`` with these names are replaced. The result is the same in every run.
     """
     added = ["size", "source_size", "target", "copies"]
-    place = uniform_hash(F.col(doc_id), F.lit("mix"))
+    place = uniform_hash(
+        F.col(doc_id), F.xxhash64(F.col(text)), F.when(F.col(doc_id).isNull(), F.monotonically_increasing_id()), F.lit("mix")
+    )
     sized = docs.select(F.col(source).alias("source"), place.alias("place"), word_count(F.col(text)).alias("size"))
     sized = materialize(sized)
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("n"))

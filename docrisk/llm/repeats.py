@@ -2,12 +2,12 @@
 
 A suffix array of all texts would tell which strings repeat, but needs every
 suffix at once. A difference cover needs few: of the positions of each text
-only those whose number modulo ``PERIOD`` lies in the cover are named, by the
-bytes that follow. For any two equal strings some offset puts both into the
-cover, so a string can only repeat if a named position inside it does. Suffixes
-near such positions alone are sorted, one bucket of keys at a time, and their
-ties over the full length are settled by hash. Every pass reads whole texts;
-between passes only keys are kept.
+only those whose number modulo ``PERIOD`` lies in the cover are named, by a hash
+of the bytes that follow. For any two equal strings some offset puts both into
+the cover, so a string can only repeat if a named position inside it does. Only
+strings near such positions are then counted, by a hash over their full length,
+one range of hashes at a time; no order of suffixes is built. Every pass reads
+whole texts; between passes only hashes are kept.
 """
 
 from __future__ import annotations
