@@ -170,6 +170,17 @@ def paired_comparison(scored: DataFrame, threshold: float = 0.5, label: str = S.
     return out.withColumn("statistic", F.try_divide((gap * gap).cast("double"), differ))
 
 
+def calibration(scored: DataFrame, bins: int = 10, label: str = S.LABEL) -> DataFrame:
+    """Per model and range of scores, the mean score next to the share of malicious
+    samples; ``gap`` is positive where the model overstates the danger."""
+    score = F.col("score")
+    number = sum((F.when(score >= k / bins, 1).otherwise(0) for k in range(1, bins)), F.lit(0))
+    share = F.avg((F.col(label) == 1).cast("double"))
+    return scored.filter(score.between(0, 1)).groupBy("model_name", number.cast("int").alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(score).alias("mean_score"), share.alias("malicious_share"), (F.avg(score) - share).alias("gap")
+    )
+
+
 def threshold_sweep(scored: DataFrame, thresholds: list[float] = SWEEP_THRESHOLDS, by: list[str] | None = None) -> DataFrame:
     """Confusion counts, precision (0.0 if nothing flagged), recall and F1 at each
     threshold; ``chosen`` marks the first threshold with the fewest misses."""

@@ -81,6 +81,17 @@ PAIRED_MODEL_COMPARISON_SQL = SCORED + (
 )
 
 
+def calibration_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether files scored at 0.7 are malicious seven times in ten, for each deployed model."""
+    return metrics.calibration(scored_rows(spark, tables).filter(F.col(S.LABEL).isin(0, 1)))
+
+
+CALIBRATION_REPORT_SQL = SCORED + (
+    "SELECT model_name, CAST((" + " + ".join(f"CAST(score >= {k} / 10.0::DOUBLE AS INT)" for k in range(1, 10)) + ") AS INT) AS bin, count(*) AS rows, "
+    "avg(score) AS mean_score, avg(label) AS malicious_share, avg(score) - avg(label) AS gap FROM scored WHERE label IN (0, 1) AND score BETWEEN 0 AND 1 GROUP BY 1, 2"
+)
+
+
 def classification_report(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.classification_report(scored_rows(spark, tables))
 

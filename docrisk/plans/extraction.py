@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from docrisk import schema as S
 from docrisk.operators import extract as X
+from docrisk.plans.datasets import samples
 from docrisk.session import materialize, scratch_dir
 from docrisk.sources.folders import list_files, read_contents
 from docrisk.sources.sinks import append_features, quarantine_failures
@@ -126,6 +127,26 @@ def extract_corpus_features(spark: SparkSession, tables: str) -> DataFrame:
     return rows.select("file_path", *S.FEATURES, "error")
 
 
+def extraction_skew_report(spark: SparkSession, tables: str, tolerance: float = 1e-6) -> DataFrame:
+    """How the features extracted from files compare with those delivered for the same paths.
+
+    Where they disagree, a model trained on delivered rows misjudges scanned files."""
+    delivered = samples(spark, tables).select("file_path", F.struct(*S.FEATURES).alias("_told"))
+    files = _files(spark, tables).select("file_path", "content").join(delivered.select("file_path"), "file_path", "left_semi")
+    found = X.extract_features(X.spread(files)).select("file_path", F.struct(*S.FEATURES).alias("_found"))
+    both = delivered.join(found, "file_path").select(F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f"_told.{f}").cast("double").alias("told"), F.col(f"_found.{f}").cast("double").alias("found")) for f in S.FEATURES
+    ]))).filter(F.col("told").isNotNull())
+    off = F.col("found") - F.col("told")
+    counts = both.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("compared"), F.count_if(F.abs(off) <= tolerance).alias("equal"), F.count_if(off < -tolerance).alias("lower"),
+        F.count_if(off > tolerance).alias("higher"), F.avg("found").alias("mean_extracted"), F.avg("told").alias("mean_delivered"),
+    )
+    every = spark.createDataFrame([(f,) for f in S.FEATURES], "feature string")
+    numbers = [F.coalesce(c, F.lit(0)).alias(c) for c in ("compared", "equal", "lower", "higher")]
+    return every.join(counts, "feature", "left").select("feature", *numbers, "mean_extracted", "mean_delivered")
+
+
 def resume_extraction(spark: SparkSession, landing: str, out: str) -> DataFrame:
     """Extracts the PDF-named files of a folder that have no row yet, and returns
     the whole feature table: file_path, run and the features.

@@ -24,7 +24,7 @@ from docrisk.operators import audit, models as M, prepare, split, tests, transfo
 from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds
 from docrisk.operators.shapes import to_long
 from docrisk.plans.datasets import labelled_samples
-from docrisk.plans.modeling import fold_metrics, malicious_weight
+from docrisk.plans.modeling import feature_importance, fold_metrics, malicious_weight
 from docrisk.session import materialize, scratch_dir
 from docrisk.sources.tables import read_samples
 
@@ -144,15 +144,14 @@ def compare_cv_strategies(spark: SparkSession, tables: str) -> DataFrame:
 def learning_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Train and test accuracy of a 100-tree forest on nested shares 0.1 ... 1.0
     of each training fold (ordered by key hash), averaged over 5 stratified folds."""
-    rows = with_folds(spark, tables, 5, 1).withColumn("_u", hash_unit(S.KEY, 42))
-    data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "fold", "_u"]).cache()
+    data = M.assemble(with_folds(spark, tables, 5, 1), S.FEATURES, keep=[S.KEY, S.LABEL, "fold"]).cache()
+    # Each training set is put into order once, for all its shares.
+    ordered = [split.rank_within(data.filter(F.col("fold") != f), [], 42).cache() for f in range(5)]
     fractions = [round(0.1 * i, 1) for i in range(1, 11)]
 
     def task(f, frac):
         def run():
-            tr = data.filter(F.col("fold") != f)
-            ranked = split.rank_within(tr, [], 42)
-            sub = ranked.filter(F.col("rank") < F.ceil(F.col("rank_of") * F.lit(frac))).drop("rank", "rank_of").cache()
+            sub = ordered[f].filter(F.col("rank") < F.ceil(F.col("rank_of") * F.lit(frac))).cache()
             model = M.forest(100, 10, 1, "sqrt").fit(sub)
             acc = lambda d: M.scored(model, d).agg(F.avg((F.col("prediction") == F.col(S.LABEL)).cast("double"))).first()[0]
             res = {"fraction": frac, "fold": f, "rows": sub.count(), "train": acc(sub), "test": acc(data.filter(F.col("fold") == f))}
@@ -182,7 +181,7 @@ def progressive_ablation(spark: SparkSession, tables: str) -> DataFrame:
     """5-fold accuracy of a 100-tree forest after removing the 0, 5, 10, 15 and
     20 most important features (importance from a forest on all rows)."""
     rows = with_folds(spark, tables, 5, 1).cache()
-    order = _importance_order(M.assemble(rows, S.FEATURES, keep=[S.LABEL]), S.FEATURES)
+    order = [r["feature"] for r in feature_importance(spark, tables).orderBy("rank").collect()]
     tasks = []
     for n in (0, 5, 10, 15, 20):
         keep = [f for f in S.FEATURES if f not in order[:n]]

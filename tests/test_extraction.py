@@ -6,6 +6,7 @@ import math
 from collections import Counter
 
 from docrisk.operators import extract as X
+from docrisk.plans import extraction
 
 # A made-up minimal PDF for the test: two pages, one font used twice, an image,
 # one object with two behavioural keywords, a URI with a port and an escaped name.
@@ -64,3 +65,16 @@ def test_feature_record_of_a_small_document(spark):
 def test_occurrences_do_not_overlap(spark):
     df = spark.createDataFrame([("/JS/JS /JavaScript",)], "t string")
     assert df.select(X.occurrences(df.t, "/JS")).first()[0] == 2
+
+
+def test_extracted_features_are_compared_with_delivered_ones(spark, tables):
+    files = spark.read.parquet(f"{tables}/pdf_files.parquet").select("file_path", "length").toPandas().set_index("file_path")["length"]
+    told = spark.read.parquet(f"{tables}/pdf_samples.parquet").select("sample_id", "file_path", "file_size").distinct().toPandas()
+    told = told[told["file_path"].isin(files.index)]
+    found = files[told["file_path"]].to_numpy()
+    rows = {r.feature: r for r in extraction.extraction_skew_report(spark, tables).collect()}
+    own = rows["file_size"]
+    assert (own.compared, own.equal, own.lower, own.higher) == (
+        len(told), int((found == told["file_size"]).sum()), int((found < told["file_size"]).sum()), int((found > told["file_size"]).sum())
+    )
+    assert len(rows) == 40 and all(r.equal + r.lower + r.higher == r.compared for r in rows.values())

@@ -8,6 +8,7 @@ from docrisk.plans import audits as A
 from docrisk.plans import datasets as D
 from docrisk.plans import evaluation as E
 from docrisk.plans import neighbours as NB
+from docrisk.plans import relabel as RL
 from tests.oracle import compare
 
 CASES = [
@@ -19,6 +20,10 @@ CASES = [
     ("sample_per_class", D.sample_per_class, D.SAMPLE_PER_CLASS_SQL, ["sample_id"]),
     ("class_weights", D.class_weights, D.CLASS_WEIGHTS_SQL, ["sample_id"]),
     ("path_stem", D.path_stem, D.PATH_STEM_SQL, ["sample_id"]),
+    ("calibration_report", E.calibration_report, E.CALIBRATION_REPORT_SQL, ["model_name", "bin"]),
+    ("label_conflicts", RL.label_conflicts, RL.LABEL_CONFLICTS_SQL, ["sha256", "label", "source"]),
+    ("suspect_labels", RL.suspect_labels, RL.SUSPECT_LABELS_SQL, ["sample_id"]),
+    ("hash_list_backtest", RL.hash_list_backtest, RL.HASH_LIST_BACKTEST_SQL, ["month"]),
     ("select_numeric", D.select_numeric, D.SELECT_NUMERIC_SQL, ["sample_id"]),
     ("paired_model_comparison", E.paired_model_comparison, E.PAIRED_MODEL_COMPARISON_SQL, ["model_a", "model_b"]),
     ("encode_categorical", D.encode_categorical, D.ENCODE_CATEGORICAL_SQL, ["sample_id"]),
