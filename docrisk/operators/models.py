@@ -97,7 +97,7 @@ def scored(model, data: DataFrame, key: str = S.KEY, label: str = S.LABEL, thres
     return out.select(key, label, score.alias("score"), (score >= threshold).cast("long").alias("prediction"))
 
 
-# --- estimators with the reference's settings ------------------------------
+# --- estimators -------------------------------------------------------------
 
 
 def tree(max_depth: int = 5, min_leaf: int = 1, criterion: str = "gini", max_features: str = "all", seed: int = 42, max_bins: int = 64):
