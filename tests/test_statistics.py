@@ -108,3 +108,10 @@ def test_p_values_at_known_points():
     assert math.isclose(D.f_upper(4.351243503, 1, 20), 0.05, rel_tol=1e-6)
     assert math.isclose(D.kolmogorov_cdf(10, 0.0), 0.0, abs_tol=1e-12)
     assert math.isclose(D.kolmogorov_cdf(10, 1.0), 1.0, abs_tol=1e-12)
+
+
+def test_kolmogorov_expansion_meets_the_exact_law():
+    for n, within in ((2_000, 1e-5), (D.EXACT_ROWS, 1e-6)):
+        for z in (0.4, 0.7, 1.0, 1.4, 1.9):
+            d = z / math.sqrt(n)
+            assert math.isclose(D.kolmogorov_expansion(n, d), D.kolmogorov_cdf(n, d), abs_tol=within)
