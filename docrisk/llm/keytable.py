@@ -3,7 +3,9 @@
 Spark counts the keys: every task sums its own, and each range of keys is
 merged in a task of its own and written to the shared checkpoint folder as one
 sorted array. Any worker then looks keys up in the mapped files; a table of any
-size costs it only the pages that it touches. The folder must be mounted at the
+size costs it only the pages that it touches. Keys reach their ranges in steps
+of at most ``2 ** STEP_BITS`` ways, so that what a task sends grows with its own
+keys, not with the number of ranges. The folder must be mounted at the
 same path on all machines. Files are written under another name and renamed,
 so a task that is run again does no harm.
 """
@@ -26,6 +28,9 @@ from docrisk.session import scratch_dir
 # Text behind one range of keys, and keys that a task sums before it sends them.
 RANGE_BYTES = 32 << 20
 BUFFERED_KEYS = 3_000_000
+STEP_BITS = 10
+# Ranges that a worker keeps mapped, four files each.
+OPEN_RANGES = 4096
 _MANY = 255
 
 Counted = Iterable[tuple[np.ndarray, np.ndarray | None]]
@@ -64,6 +69,14 @@ def _summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[at], np.add.reduceat(values[order], at, axis=0)
 
 
+def _split(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranges, told by so many leading bits, that sorted keys lie in, and where each begins and ends."""
+    parts = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), np.uint64)
+    starts = np.flatnonzero(parts[1:] != parts[:-1]) + 1
+    cuts = np.concatenate([[0], starts, [len(keys)]]) if len(keys) else np.zeros(1, np.int64)
+    return parts[cuts[:-1]].astype(np.int64), cuts
+
+
 @dataclass
 class KeyTable:
     """Where a table lies, and sums over all its keys: their number and values,
@@ -84,6 +97,8 @@ class KeyTable:
         """Keys, values up to 255, and the places and values of larger ones of one range."""
         if number not in self._open:
             kinds = (("keys", np.uint64), ("few", np.uint8), ("at", np.int64), ("many", np.int64))
+            if len(self._open) >= OPEN_RANGES:
+                self._open.pop(next(iter(self._open)))
             paths = [(f"{self.folder}/{number}.{name}", kind) for name, kind in kinds]
             self._open[number] = tuple(np.memmap(p, kind, "r") if os.path.exists(p) and os.path.getsize(p) else np.zeros(0, kind) for p, kind in paths)
         return self._open[number]
@@ -98,18 +113,29 @@ class KeyTable:
             out[rows, columns] = many[np.searchsorted(at, row * self.width + columns)]
         return out
 
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Rows of values of sorted keys; zeros for a key that the table lacks."""
-        out = np.zeros((len(keys), self.width), np.int64)
-        firsts = np.arange(1, 1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits) if self.bits else np.zeros(0, np.uint64)
-        cuts = np.concatenate([[0], np.searchsorted(keys, firsts), [len(keys)]])
-        for number in np.flatnonzero(np.diff(cuts)):
-            own = keys[cuts[number] : cuts[number + 1]]
-            known = self.part(int(number))[0]
+    def _known(self, keys: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each range: where the keys that it has stand among these sorted keys, and in the range."""
+        numbers, cuts = _split(keys, self.bits)
+        for number, first, last in zip(numbers.tolist(), cuts[:-1], cuts[1:]):
+            own, known = keys[first:last], self.part(number)[0]
             if len(known):
                 places = np.minimum(np.searchsorted(known, own), len(known) - 1)
                 hit = np.flatnonzero(known[places] == own)
-                out[cuts[number] + hit] = self.values(int(number), places[hit])
+                yield number, first + hit, places[hit]
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """Rows of values of sorted keys; zeros for a key that the table lacks."""
+        out = np.zeros((len(keys), self.width), np.int64)
+        for number, at, places in self._known(keys):
+            out[at] = self.values(number, places)
+        return out
+
+    def numbers(self, keys: np.ndarray) -> np.ndarray:
+        """A number from 1 for each of these sorted keys, no two alike and little
+        above the size of the table; 0 for a key that the table lacks."""
+        out = np.zeros(len(keys), np.uint64)
+        for number, at, places in self._known(keys):
+            out[at] = (places << self.bits | number) + 1
         return out
 
     def find_each(self, keys: np.ndarray) -> np.ndarray:
@@ -120,7 +146,9 @@ class KeyTable:
         return out
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Counted], bits: int, width: int = 1, least: int = 1) -> KeyTable:
+def count_keys(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Counted], bits: int, width: int = 1, least: int = 1, step_bits: int = STEP_BITS
+) -> KeyTable:
     """Sums the values of all keys that ``keys_of`` finds in ``rows``.
 
     ``keys_of`` gives (keys, rows of ``width`` values, or None for ones). Keys
@@ -129,15 +157,24 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Counted], bi
     """
     table = KeyTable(_shared_folder(rows.sparkSession), bits, width)
 
-    def sent(keys: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def dealt(keys: list[np.ndarray], values: list[np.ndarray], known: int) -> dict[str, pa.Array]:
+        """Sums of these keys, a row for each range of ``known`` leading bits."""
         found, sums = _summed(np.concatenate(keys), np.concatenate(values))
-        cuts = np.searchsorted(found >> np.uint64(64 - bits) if bits else np.zeros(len(found), np.uint64), np.arange((1 << bits) + 1).astype(np.uint64))
-        full = np.flatnonzero(np.diff(cuts))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(full.astype(np.int32)), pa.array([_pack(found[cuts[i] : cuts[i + 1]]) for i in full], pa.binary()),
-             pa.array([_pack(sums[cuts[i] : cuts[i + 1]].astype(np.uint32).ravel()) for i in full], pa.binary())],
-            ["part", "keys", "counts"],
-        )
+        parts, cuts = _split(found, known)
+        spans = list(zip(cuts[:-1], cuts[1:]))
+        return {
+            "part": pa.array(parts.astype(np.int32)),
+            "keys": pa.array([_pack(found[a:b]) for a, b in spans], pa.binary()),
+            "counts": pa.array([_pack(sums[a:b].ravel()) for a, b in spans], pa.binary()),
+        }
+
+    def unpacked(group: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        return [_unpack(x.as_py(), np.uint64) for x in group["keys"]], [_unpack(x.as_py(), np.int64).reshape(-1, width) for x in group["counts"]]
+
+    def dealt_on(finer: int) -> Callable[[pa.Table], pa.Table]:
+        return lambda group: pa.table(dealt(*unpacked(group), finer))
+
+    known = min(bits, step_bits)
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values, held = [], [], 0
@@ -147,16 +184,14 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Counted], bi
                 values.append(np.ones((len(found), width), np.int64) if counts is None else counts)
                 held += len(found)
                 if held >= BUFFERED_KEYS:
-                    yield from sent(keys, values)
+                    yield pa.RecordBatch.from_pydict(dealt(keys, values, known))
                     keys, values, held = [], [], 0
         if held:
-            yield from sent(keys, values)
+            yield pa.RecordBatch.from_pydict(dealt(keys, values, known))
 
     def merged(group: pa.Table) -> pa.Table:
         part = group["part"][0].as_py()
-        keys = np.concatenate([_unpack(x.as_py(), np.uint64) for x in group["keys"]])
-        values = np.concatenate([_unpack(x.as_py(), np.uint32) for x in group["counts"]]).reshape(-1, width).astype(np.int64)
-        keys, values = _summed(keys, values)
+        keys, values = _summed(*map(np.concatenate, unpacked(group)))
         keep = values[:, 0] >= least
         keys, flat = keys[keep], values[keep].ravel()
         at = np.flatnonzero(flat >= _MANY)
@@ -168,9 +203,14 @@ def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Counted], bi
         first = flat[::width]
         return pa.table({"n": [len(keys)], "total": [int(first.sum())], **{f"of{i}": [int((first == i).sum())] for i in range(1, 5)}})
 
-    parts = rows.mapInArrow(mapped, "part int, keys binary, counts binary").groupBy("part").applyInArrow(
-        merged, "n long, total long, of1 long, of2 long, of3 long, of4 long"
-    )
+    sums_of = "part int, keys binary, counts binary"
+    sent = rows.mapInArrow(mapped, sums_of)
+    for reached in range(known, bits, step_bits):
+        finer = min(bits, reached + step_bits)
+        # A coarse range is dealt on by as many tasks as it has ranges, each with its share of the rows.
+        shared = sent.withColumn("share", F.pmod(F.xxhash64("keys"), F.lit(1 << (bits - reached))))
+        sent = shared.groupBy("part", "share").applyInArrow(dealt_on(finer), sums_of)
+    parts = sent.groupBy("part").applyInArrow(merged, "n long, total long, of1 long, of2 long, of3 long, of4 long")
     sums = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in parts.columns]).first()
     table.n_keys, table.total, table.of_count = sums[0], sums[1], tuple(sums[2:])
     return table

@@ -1,7 +1,9 @@
 """Interpolated modified Kneser-Ney model of word pairs.
 
 Spark counts words and word pairs of the training texts into sorted hash
-arrays, which the workers map into memory to score texts. A pair's probability
+arrays, which the workers map into memory to score texts. Pairs are made of the
+numbers that words have in the table of words, so no two words are taken for
+each other. A pair's probability
 is its discounted count plus what the discounts freed, shared out by how many
 different words each word follows; that in turn falls back on equal chances for
 all words, an unknown one included.
@@ -20,9 +22,11 @@ from pyspark.sql import functions as F
 from docrisk.llm.bytehash import LOWER, Spans, blocks, mix, unmix, words
 from docrisk.llm.keytable import KeyTable, count_keys, range_bits
 
-_END, _START = np.uint64(0x5E9D << 48 | 1), np.uint64(0x57A7 << 48 | 1)
+_END = np.uint64(0x5E9D << 48 | 1)
 _LOW = np.uint64(32)
 _WORD = np.uint64(1 << 32)
+# Numbers of words in pairs have 32 bits; the last ones stand for an unknown word and for the start.
+_UNKNOWN, _START = np.uint64(2**32 - 1), np.uint64(2**32 - 2)
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,12 +36,15 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hashes, bounds[1:], _END), bounds + np.arange(len(bounds))
 
 
-def _pairs(found: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A key for each token and the one before it; the upper half of a hash tells a word in pairs."""
-    before = np.empty_like(found)
-    before[1:] = found[:-1]
+def _numbered(found: np.ndarray, bounds: np.ndarray, table: KeyTable) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each token, and of the one before it."""
+    distinct, back = np.unique(found, return_inverse=True)
+    numbers = table.numbers(distinct)
+    numbers = np.where(numbers > 0, numbers % _START, _UNKNOWN)[back]
+    before = np.empty_like(numbers)
+    before[1:] = numbers[:-1]
     before[bounds[:-1]] = _START
-    return mix((before >> _LOW) << _LOW | (found >> _LOW))
+    return numbers, before
 
 
 def _discounts(of_count: tuple[int, ...]) -> np.ndarray:
@@ -66,13 +73,11 @@ class WordModel:
         counts = self.words.find(distinct)[:, 0][back]
         size, kinds = self.words.total, self.words.n_keys
         alone = np.log10((counts + 0.5) / (size + 0.5 * (kinds + 1)))
-        before = np.empty_like(found)
-        before[1:] = found[:-1]
-        before[bounds[:-1]] = _START
-        halves, back = np.unique(np.concatenate([before >> _LOW, found >> _LOW | _WORD]), return_inverse=True)
+        numbers, before = _numbered(found, bounds, self.words)
+        halves, back = np.unique(np.concatenate([before, numbers | _WORD]), return_inverse=True)
         company = self.company.find_each(mix(halves))
         history, ending = company[back[: len(found)]], company[back[len(found) :], 0]
-        pair = self.pairs.find_each(_pairs(found, bounds))[:, 0]
+        pair = self.pairs.find_each(mix(before << _LOW | numbers))[:, 0]
         links = max(self.pairs.n_keys, 1)
         lower = (ending - self.preceded[np.minimum(ending, 3)]) / links + self.spare / (kinds + 1)
         total = np.maximum(history[:, 0], 1)
@@ -89,11 +94,14 @@ def fit_words(docs: DataFrame, text: str = "text") -> WordModel:
         for _, _, data, offsets in blocks(batch.column(0)):
             yield tokens(data, offsets)[0], None
 
+    table = count_keys(rows, single, bits)
+
     def paired(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, None]]:
         for _, _, data, offsets in blocks(batch.column(0)):
-            yield _pairs(*tokens(data, offsets)), None
+            numbers, before = _numbered(*tokens(data, offsets), table)
+            yield mix(before << _LOW | numbers), None
 
-    table, pairs = count_keys(rows, single, bits), count_keys(rows, paired, bits)
+    pairs = count_keys(rows, paired, bits)
 
     def company(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for number in batch.column(0).to_pylist():

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class
 from docrisk.llm import repeats
 from docrisk.llm.divergence import judge_quality
+from docrisk.llm.keytable import count_keys
 from docrisk.llm.language import fit_languages, identify_languages
 from docrisk.llm.leaks import find_leaks
 from docrisk.llm.licences import scan_licences
@@ -128,6 +129,55 @@ def test_word_model_is_a_distribution(docs):
     assert opening == pytest.approx(1.0, abs=1e-6)
 
 
+def _plain_discounts(counts) -> list[float]:
+    n1, n2, n3, n4 = (max(sum(c == i for c in counts), 1) for i in range(1, 5))
+    y = n1 / (n1 + 2 * n2)
+    return [0.0, *(min(max(d, 0.05), i - 0.05) for i, d in ((1, 1 - 2 * y * n2 / n1), (2, 2 - 3 * y * n3 / n2), (3, 3 - 4 * y * n4 / n3)))]
+
+
+def test_word_model_equals_a_plain_one(spark):
+    # Made-up texts over few words, so that all counts of pairs occur.
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices("a b c d e f g h".split(), range(8, 0, -1), k=rng.randrange(1, 12))) for _ in range(60)]
+    learned = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = [*texts[:5], "", "h h h", "a new word a", None]
+    got = _rows(score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), fit_words(learned)))
+
+    def steps(text: str | None) -> list[tuple[str, str]]:
+        row = ["<", *(text or "").split(), ">"]
+        return list(zip(row, row[1:]))
+
+    pairs = Counter(p for t in texts for p in steps(t))
+    before, after = Counter(w for _, w in pairs), Counter()
+    for (v, _), n in pairs.items():
+        after[v] += n
+    cut, cut_before = _plain_discounts(pairs.values()), _plain_discounts(before.values())
+    spare = sum(cut_before[min(n, 3)] for n in before.values()) / len(pairs)
+    for i, text in enumerate(asked):
+        score = 0.0
+        for v, w in steps(text):
+            lower = (before[w] - cut_before[min(before[w], 3)]) / len(pairs) + spare / (len(before) + 1)
+            freed = sum(cut[min(n, 3)] for (u, _), n in pairs.items() if u == v) / after[v] if after[v] else 1.0
+            score += math.log10((pairs[v, w] - cut[min(pairs[v, w], 3)]) / max(after[v], 1) + freed * lower)
+        assert got[i].score == pytest.approx(score)
+
+
+def test_keys_dealt_in_steps_are_counted_once(spark):
+    keys = np.random.default_rng(3).integers(0, 1 << 64, 4000, np.uint64)
+    rows = spark.range(0, 12_000, 1, 5)
+
+    def found(batch):
+        yield keys[batch.column(0).to_numpy() ** 2 % 4000], None
+
+    want = Counter(keys[np.arange(12_000) ** 2 % 4000].tolist())
+    asked = np.sort(keys)
+    for step_bits in (2, 10):
+        table = count_keys(rows, found, 5, step_bits=step_bits)
+        assert table.find(asked)[:, 0].tolist() == [want[k] for k in asked.tolist()]
+        numbers = table.numbers(asked)
+        assert (table.n_keys, table.total) == (len(want), 12_000) and len(np.unique(numbers[numbers > 0])) == len(want)
+
+
 def test_shards_are_even_and_whole(docs, spark):
     hot = spark.range(901).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("t"), F.col("id") % 250)).alias("text"))
     for table in (docs, hot):
