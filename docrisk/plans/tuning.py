@@ -398,7 +398,7 @@ def family_search(
             model = family_estimator(family, p | {name: sizes[-1]}, n * (k - 1) // k).fit(data.filter(F.col("fold") != fold))
             held_out, path = data.filter(F.col("fold") == fold), f"{folder}/{number}-{fold}"
             if family == "gradient_boosting":
-                return confusion_by_rounds(model, held_out, sizes, path)
+                return {size: counts for (size, _), counts in confusion_by_rounds(model, held_out, sizes, path).items()}
             return M.confusion_by_depth(model, held_out, sizes, path) if name else {None: confusion(M.scored(model, held_out))}
 
         return run
@@ -439,66 +439,67 @@ def f1_and_accuracy(c: dict[str, int]) -> tuple[float, float]:
 # --- cost-sensitive tuning -----------------------------------------------------
 
 
-THRESHOLDS = [round(0.1 + 0.05 * i, 2) for i in range(9)]
+THRESHOLDS = tuple(round(0.1 + 0.05 * i, 2) for i in range(9))
+COST_SPACE = {"boosted": {"rate": Range(0.03, 0.3, log=True), "depth": Range(2, 5, whole=True), "weight": Range(1.0, 10.0)}}
+COST_ROUNDS = [20, 40, 60]
 
 
-def cost_sensitive_tuning(spark: SparkSession, tables: str, fits: int = 20, beta: float = 3.0, seed: int = 42, model_path: str | None = None) -> DataFrame:
-    """Boosted-tree parameters, malicious-class weight (1-10) and decision
-    threshold (0.1-0.5) chosen by F-beta (beta 3) on a validation split; the
-    test rows are used only for the final report. Each of ``fits`` seeded
-    draws is one fit, scored at nine thresholds in one pass (9 x fits trials).
-    The chosen model and threshold are saved together."""
+def f_beta(c: dict[str, int], beta: float) -> tuple[float, float, float]:
+    """Precision, recall and F-beta; each is 0 where it is undefined."""
+    weighed = (1 + beta**2) * c["tp"]
+    return c["tp"] / max(1, c["tp"] + c["fp"]), c["tp"] / max(1, c["tp"] + c["fn"]), weighed / max(1, weighed + beta**2 * c["fn"] + c["fp"])
+
+
+def cost_sensitive_tuning(
+    spark: SparkSession, tables: str, fits: int = 48, beta: float = 3.0, seed: int = 42, model_path: str | None = None
+) -> DataFrame:
+    """Boosted trees, malicious-class weight (1-10) and decision threshold
+    (0.1-0.5) chosen by F-beta on a validation split; test rows are used only
+    for the final report.
+
+    Each of the ``fits`` settings comes from a search that learns from those
+    before, and is scored at every ``COST_ROUNDS`` and ``THRESHOLDS``. The chosen
+    model and its threshold are saved together.
+    """
     rows = prepare.zero_filled(labelled_samples(spark, tables).select(S.KEY, *S.FEATURES, S.LABEL)).withColumn("_u", hash_unit(S.KEY, seed))
     part = F.when(F.col("_u") < 0.6, "train").when(F.col("_u") < 0.8, "valid").otherwise("test")
-    rows = rows.withColumn("part", part)
-    data = M.assemble(rows, S.FEATURES, keep=[S.KEY, S.LABEL, "part"]).cache()
-    draws = []
-    for t in range(fits):
-        h = int(hash_rank(seed, t), 16)
-        draws.append({
-            "rate": [0.03, 0.05, 0.1, 0.2][h % 4],
-            "depth": [2, 3, 4, 5][(h >> 4) % 4],
-            "rounds": [20, 40, 60][(h >> 8) % 3],
-            "weight": float(1 + (h >> 12) % 10),
-        })
-
-    def fbeta(s, t):
-        pred = F.col("score") >= t
-        pos = F.col(S.LABEL) == 1
-        return F.struct(F.count_if(pred & pos).alias("tp"), F.count_if(pred & ~pos).alias("fp"), F.count_if(~pred & pos).alias("fn"))
-
-    def score_counts(model, part_name):
-        s = M.scored(model, data.filter(F.col("part") == part_name))
-        row = s.agg(*[fbeta(s, t).alias(f"t{i}") for i, t in enumerate(THRESHOLDS)]).first()
-        return [row[f"t{i}"] for i in range(len(THRESHOLDS))]
-
-    def metrics(c):
-        p = c["tp"] / (c["tp"] + c["fp"]) if c["tp"] + c["fp"] else 0.0
-        r = c["tp"] / (c["tp"] + c["fn"]) if c["tp"] + c["fn"] else 0.0
-        b2 = beta * beta
-        f = (1 + b2) * p * r / (b2 * p + r) if (b2 * p + r) else 0.0
-        return p, r, f
-
-    train = data.filter(F.col("part") == "train").withColumn("weight", malicious_weight(1.0))
-
-    def task(d):
-        def run():
-            tr = train.withColumn("weight", F.when(F.col(S.LABEL) == 1, F.lit(d["weight"])).otherwise(F.lit(1.0)))
-            model = M.boosted(d["rounds"], d["rate"], d["depth"], 0.8, "all", weight_col="weight").fit(tr)
-            return model, score_counts(model, "valid")
-        return run
+    data = materialize(M.assemble(rows.withColumn("part", part), S.FEATURES, keep=[S.KEY, S.LABEL, "part"]))
+    n = data.count()
+    # As in the search over families, small tables are fitted in one task each.
+    data = data.coalesce(max(1, n // ROWS_PER_PARTITION)).cache()
+    parallel = SMALL_FITS if n < ROWS_PER_PARTITION else M.PARALLEL_FITS
+    folder = model_path or scratch_dir(spark, f"cost-model-{uuid.uuid4().hex[:12]}")
+    trials = scratch_dir(spark, f"cost-trials-{uuid.uuid4().hex[:12]}")
+
+    def fitted(p: dict, rounds: int):
+        weight = F.when(F.col(S.LABEL) == 1, F.lit(p["weight"])).otherwise(F.lit(1.0))
+        learn = data.filter(F.col("part") == "train").withColumn("weight", weight)
+        return M.boosted(rounds, p["rate"], p["depth"], 0.8, "all", weight_col="weight").fit(learn)
 
-    results = M.run_concurrently([task(d) for d in draws])
-    trials = [(i, j, metrics(c)[2]) for i, (_, counts) in enumerate(results) for j, c in enumerate(counts)]
-    bi, bj, bf = max(trials, key=lambda x: (x[2], -x[1], -x[0]))
-    model = results[bi][0]
-    threshold = THRESHOLDS[bj]
-    tp, tr_, tf = metrics(score_counts(model, "test")[bj])
-    path = model_path or scratch_dir(spark, f"cost-model-{uuid.uuid4().hex[:12]}")
-    model.write().overwrite().save(f"{path}/model")
-    spark.createDataFrame([(threshold, draws[bi]["weight"])], "threshold double, positive_weight double").write.mode("overwrite").parquet(f"{path}/threshold")
+    def counts(model, name: str, rounds: list[int], thresholds: tuple[float, ...], path: str):
+        return confusion_by_rounds(model, data.filter(F.col("part") == name), rounds, path, thresholds=thresholds)
+
+    search = ParzenSearch(COST_SPACE, seed)
+    best: tuple[float, dict, int, float] | None = None
+    for first in range(0, fits, parallel):
+        asked = search.suggest(min(parallel, fits - first))
+        settings = [search.settings(*a) for a in asked]
+        found = M.run_concurrently(
+            [lambda i=i, p=p: counts(fitted(p, COST_ROUNDS[-1]), "valid", COST_ROUNDS, THRESHOLDS, f"{trials}/{first + i}") for i, p in enumerate(settings)], parallel
+        )
+        for (family, units), p, cases in zip(asked, settings, found):
+            scores = {case: f_beta(c, beta)[2] for case, c in cases.items()}
+            top = max(scores, key=scores.get)
+            search.tell(family, units, scores[top])
+            if best is None or scores[top] > best[0]:
+                best = scores[top], p, *top
+    score, p, rounds, threshold = best
+    # The first rounds of a fit are the fit of fewer rounds.
+    tested = counts(fitted(p, rounds), "test", [rounds], (threshold,), f"{folder}/model")
+    data.unpersist()
+    spark.createDataFrame([(threshold, p["weight"])], "threshold double, positive_weight double").write.mode("overwrite").parquet(f"{folder}/threshold")
     return spark.createDataFrame(
-        [(draws[bi]["weight"], threshold, bf, tp, tr_, tf)],
+        [(p["weight"], threshold, score, *f_beta(tested[rounds, threshold], beta))],
         "positive_weight double, threshold double, valid_f_beta double, test_precision double, test_recall double, test_f_beta double",
     )
 

@@ -41,9 +41,10 @@ def test_first_rounds_are_the_model_of_fewer_rounds(spark, tmp_path):
     rows = [(i, *(x := [rng.gauss(0, 1) for _ in range(3)]), int(x[0] * x[1] + 0.5 * rng.gauss(0, 1) > 0)) for i in range(500)]
     data = M.assemble(spark.createDataFrame(rows, f"{S.KEY} long, a double, b double, c double, {S.LABEL} long"), list("abc"))
     train, test = data.filter(F.col(S.KEY) % 3 != 0), data.filter(F.col(S.KEY) % 3 == 0)
-    found = confusion_by_rounds(M.boosted(9, 0.3, 3, 1.0).fit(train), test, [1, 4, 9], str(tmp_path / "model"))
-    for rounds, counts in found.items():
-        assert counts == tuning.confusion(M.scored(M.boosted(rounds, 0.3, 3, 1.0).fit(train), test))
+    found = confusion_by_rounds(M.boosted(9, 0.3, 3, 1.0).fit(train), test, [1, 4, 9], str(tmp_path / "model"), thresholds=(0.2, 0.5))
+    assert len(found) == 6
+    for (rounds, threshold), counts in found.items():
+        assert counts == tuning.confusion(M.scored(M.boosted(rounds, 0.3, 3, 1.0).fit(train), test, threshold=threshold))
 
 
 def test_best_model_of_a_search_is_saved(spark, tables, tmp_path):
@@ -55,3 +56,12 @@ def test_best_model_of_a_search_is_saved(spark, tables, tmp_path):
     data = M.assemble(M.log1p_columns(tuning.with_folds(spark, tables, 2, 1), S.FEATURES), S.FEATURES)
     model = DefaultParamsReader.loadParamsInstance(path, spark.sparkContext)
     assert M.scored(model, data).agg(F.avg((F.col("prediction") == F.col(S.LABEL)).cast("double"))).first()[0] == pytest.approx(best[0].accuracy_mean, abs=0.05)
+
+
+def test_chosen_threshold_is_saved_with_its_model(spark, tables, tmp_path):
+    row = tuning.cost_sensitive_tuning(spark, tables, fits=4, model_path=str(tmp_path)).first()
+    assert 0.1 <= row.threshold <= 0.5 and 1 <= row.positive_weight <= 10
+    assert row.test_recall >= 0.95
+    saved = spark.read.parquet(f"{tmp_path}/threshold").first()
+    assert (saved.threshold, saved.positive_weight) == (row.threshold, row.positive_weight)
+    DefaultParamsReader.loadParamsInstance(f"{tmp_path}/model", spark.sparkContext)
