@@ -63,8 +63,9 @@ def mix_sources(
     """``docs`` with size, source_size, target and copies added.
 
     ``copies`` is how often the mix takes the document, 0 to ``repeats``. Null
-    texts have size 0; a null source is a source of its own. Rows that share are told apart by their texts, and those without an id by their place in the
-    input too; rows equal in id and text are decided alike. Columns of
+    texts have size 0; a null source is a source of its own. Rows that share an
+    id are told apart by their texts, and those without an id by their place in
+    the input too; rows equal in id and text are decided alike. Columns of
     ``docs`` with these names are replaced. The result is the same in every run.
     """
     added = ["size", "source_size", "target", "copies"]
