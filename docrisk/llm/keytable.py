@@ -162,6 +162,8 @@ def count_keys(
         found, sums = _summed(np.concatenate(keys), np.concatenate(values))
         parts, cuts = _split(found, known)
         spans = list(zip(cuts[:-1], cuts[1:]))
+        # Sums of one task nearly always fit 32 bits; the length of a row's counts tells.
+        sums = sums if len(sums) and sums.max() >> 32 else sums.astype(np.uint32)
         return {
             "part": pa.array(parts.astype(np.int32)),
             "keys": pa.array([_pack(found[a:b]) for a, b in spans], pa.binary()),
@@ -169,7 +171,11 @@ def count_keys(
         }
 
     def unpacked(group: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        return [_unpack(x.as_py(), np.uint64) for x in group["keys"]], [_unpack(x.as_py(), np.int64).reshape(-1, width) for x in group["counts"]]
+        keys, values = [_unpack(x.as_py(), np.uint64) for x in group["keys"]], []
+        for found, packed in zip(keys, group["counts"]):
+            kind = np.int64 if packed.as_buffer().size == 8 * width * len(found) else np.uint32
+            values.append(_unpack(packed.as_buffer(), kind).reshape(-1, width).astype(np.int64))
+        return keys, values
 
     def dealt_on(finer: int) -> Callable[[pa.Table], pa.Table]:
         return lambda group: pa.table(dealt(*unpacked(group), finer))
@@ -184,8 +190,9 @@ def count_keys(
                 values.append(np.ones((len(found), width), np.int64) if counts is None else counts)
                 held += len(found)
                 if held >= BUFFERED_KEYS:
-                    yield pa.RecordBatch.from_pydict(dealt(keys, values, known))
+                    full = pa.RecordBatch.from_pydict(dealt(keys, values, known))
                     keys, values, held = [], [], 0
+                    yield full
         if held:
             yield pa.RecordBatch.from_pydict(dealt(keys, values, known))
 
