@@ -8,14 +8,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_benchmark_leaks, keep_known_languages, keep_one_of_each_class
 from docrisk.llm import repeats
+from docrisk.llm.bytehash import blocks
 from docrisk.llm.divergence import judge_quality
 from docrisk.llm.keytable import count_keys
-from docrisk.llm.language import fit_languages, identify_languages
+from docrisk.llm.language import FEATURES, FEWEST_PIECES, PIECES, SLACK, fit_languages, fit_limits, identify_languages, trigram_shares
 from docrisk.llm.leaks import find_leaks
 from docrisk.llm.licences import scan_licences
 from docrisk.llm.mixing import mix_sources
@@ -258,3 +260,24 @@ def test_odd_and_empty_tables(docs, nothing, spark):
         judge_quality(nothing), link_similar(nothing), identify_languages(nothing, fit_languages(nothing)), mix_sources(nothing), score_texts(nothing, fit_words(nothing)),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_language_limits_come_from_all_labelled_texts(spark):
+    rng = random.Random(3)
+    texts = [" ".join("".join(rng.choices("aeklmnorst", k=rng.randint(2, 7))) for _ in range(rng.randint(4, 30))) for _ in range(2000)]
+    df = spark.createDataFrame([(t, "en") for t in texts + texts[:50]], "text string, lang string")
+    model = fit_languages(df)
+    found = fit_limits(df, model)
+
+    def shares(some: list[str]) -> np.ndarray:
+        return np.concatenate([trigram_shares(data, offsets) for _, _, data, offsets in blocks(pa.array(some))])
+
+    halves = {r["text"]: r["held"] for r in df.distinct().select("text", (F.pmod(F.xxhash64("text"), F.lit(2)) == 1).alias("held")).collect()}
+    profile = np.log(0.95 * (shares([t for t, held in halves.items() if not held]).astype(float) ** 2).mean(axis=0) + 0.05 / FEATURES)
+    assert np.allclose(found.profiles["en"], profile, atol=1e-6)
+    for piece, limit in zip(PIECES, found.limits["en"]):
+        cut = [t[:piece] for t, held in halves.items() if held and len(t) >= piece]
+        if len(cut) >= FEWEST_PIECES:
+            low, middle = np.quantile(shares(cut) ** 2 @ profile, [0.01, 0.5])
+            assert limit == pytest.approx(middle - SLACK * (middle - low), abs=1e-5)
+    assert found.limits["en"][0] > -np.inf
