@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docrisk import schema as S
 from docrisk.operators import models as M
-from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds
+from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds, confusion_by_size
 from docrisk.plans import tuning
 
 
@@ -47,6 +47,18 @@ def test_first_rounds_are_the_model_of_fewer_rounds(spark, tmp_path):
         assert counts == tuning.confusion(M.scored(M.boosted(rounds, 0.3, 3, 1.0).fit(train), test, threshold=threshold))
 
 
+def test_part_of_a_forest_is_a_smaller_forest(spark, tmp_path):
+    rng = random.Random(5)
+    rows = [(i, *(x := [rng.gauss(0, 1) for _ in range(3)]), int(x[0] * x[1] + 0.5 * rng.gauss(0, 1) > 0)) for i in range(600)]
+    data = M.assemble(spark.createDataFrame(rows, f"{S.KEY} long, a double, b double, c double, {S.LABEL} long"), list("abc")).coalesce(1).cache()
+    train, test = data.filter(F.col(S.KEY) % 3 != 0), data.filter(F.col(S.KEY) % 3 == 0)
+    model = M.forest(7, 9, 2, "all").fit(train)
+    found = confusion_by_size(model, test, [(7, 9), (7, 4), (7, 1), (1, 9)], str(tmp_path / "model"))
+    for depth in (9, 4, 1):
+        assert found[7, depth] == tuning.confusion(M.scored(M.forest(7, depth, 2, "all").fit(train), test))
+    assert found[1, 9] == tuning.confusion(M.scored(model.trees[0], test))
+
+
 def test_best_model_of_a_search_is_saved(spark, tables, tmp_path):
     path = str(tmp_path / "best")
     rows = tuning.family_search(spark, tables, trials=4, k=2, model_path=path).collect()
