@@ -29,12 +29,13 @@ FILE_ROWS = T.StructType(
 )
 
 
-def file_row_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def file_row_stream(spark: SparkSession, landing: str, batch_bytes: int = 1 << 30) -> DataFrame:
     """Parquet batches of file rows (file_path, modification_time, length, content)
-    as a stream. ``landing`` is a folder or a single Parquet file."""
+    as a stream. ``landing`` is a folder or a single Parquet file. Parquet files are
+    taken together up to ``batch_bytes``, because every batch has a fixed cost."""
     # A stream takes a single file only by a pattern; this one matches just the path.
     pattern = f"{landing[:-1]}[{landing[-1]}]"
-    return spark.readStream.schema(FILE_ROWS).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return spark.readStream.schema(FILE_ROWS).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
 
 def binary_file_stream(spark: SparkSession, landing: str, files_per_batch: int = 100) -> DataFrame:
@@ -63,38 +64,36 @@ def extract_stream(stream: DataFrame, out: str, quarantine: str, checkpoint: str
 
     A batch has a folder of its own, so one that is run again after a stop
     replaces what it wrote before."""
-    pdf = stream.filter(X.is_pdf_name(F.col("file_path")))
-    rows = X.extract_features(pdf.select("file_path", "content"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = X.extract_features(X.spread(batch)).persist()
         good = F.col("error").isNull()
-        batch.filter(good).drop("error").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
-        failed = batch.filter(~good).select("file_path", F.col("error").alias("message"))
+        rows.filter(good).drop("error").write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        failed = rows.filter(~good).select("file_path", F.col("error").alias("message"))
         failed.write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
-        batch.unpersist()
+        rows.unpersist()
 
-    _run(rows, sink, checkpoint)
+    _run(stream, sink, checkpoint)
 
 
 def score_stream(stream: DataFrame, bundle: B.Bundle, verdicts: str, failures: str, checkpoint: str) -> None:
     """Score each newly arriving PDF-named file once with the bundle: verdicts
     as nested JSON, error rows in a separate output, each batch in its own folder."""
-    pdf = stream.filter(X.is_pdf_name(F.col("file_path")))
-    rows = B.verdicts(bundle, X.extract_features(pdf.select("file_path", "content")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = B.verdicts(bundle, X.extract_features(X.spread(batch))).persist()
         good = F.col("error").isNull()
-        write_verdicts(batch.filter(good), f"{verdicts}/batch={batch_id}", "overwrite")
-        batch.filter(~good).select("file", "error").write.mode("overwrite").parquet(f"{failures}/batch={batch_id}")
-        batch.unpersist()
+        write_verdicts(rows.filter(good), f"{verdicts}/batch={batch_id}", "overwrite")
+        rows.filter(~good).select("file", "error").write.mode("overwrite").parquet(f"{failures}/batch={batch_id}")
+        rows.unpersist()
 
-    _run(rows, sink, checkpoint)
+    _run(stream, sink, checkpoint)
 
 
-def _run(rows: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    rows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+def _run(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Gives the PDF-named files of each batch to ``sink``."""
+    pdf = stream.filter(X.is_pdf_name(F.col("file_path"))).select("file_path", "content")
+    pdf.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:

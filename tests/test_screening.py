@@ -34,6 +34,21 @@ def test_batch_written_before_a_stop_is_not_repeated(spark, tmp_path):
     assert sorted(failed) == sorted(p for p, c in rows if not c)
 
 
+def test_stream_takes_small_tables_together_and_deals_their_files_to_all_cores(spark, tmp_path, monkeypatch):
+    # Contents made up for the test.
+    files = spark.range(64).select(
+        F.format_string("/in/%d.pdf", "id").alias("file_path"), F.current_timestamp().alias("modification_time"),
+        F.lit(8).cast("long").alias("length"), F.lit(b"%PDF-1.4").alias("content"),
+    )
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    files.repartition(4).write.parquet(landing)
+    extract, parts = streams.X.extract_features, []
+    monkeypatch.setattr(streams.X, "extract_features", lambda rows: parts.append(rows.rdd.getNumPartitions()) or extract(rows))
+    streams.extract_stream(streams.file_row_stream(spark, landing), out, str(tmp_path / "failed"), str(tmp_path / "progress"))
+    assert parts == [spark.sparkContext.defaultParallelism]
+    assert streams.read_batches(spark, out).select("file_path").distinct().count() == 64
+
+
 def test_files_get_the_same_verdict_in_batch_and_stream(spark, tables, tmp_path):
     path = str(tmp_path / "bundle")
     feats = ["file_size", "js_count", "object_count", "entropy_of_streams", "title_chars"]
