@@ -77,3 +77,11 @@ def test_chosen_threshold_is_saved_with_its_model(spark, tables, tmp_path):
     saved = spark.read.parquet(f"{tmp_path}/threshold").first()
     assert (saved.threshold, saved.positive_weight) == (row.threshold, row.positive_weight)
     DefaultParamsReader.loadParamsInstance(f"{tmp_path}/model", spark.sparkContext)
+
+
+def test_large_tables_are_fitted_in_no_more_parts_than_there_are_cores(spark, monkeypatch):
+    monkeypatch.setattr(M, "ROWS_PER_PARTITION", 10)
+    cores = spark.sparkContext.defaultParallelism
+    data = M.fit_table(spark.range(0, 100 * cores, 1, 3 * cores))
+    assert data.rdd.getNumPartitions() == cores and data.count() == 100 * cores
+    assert M.fit_table(spark.range(0, 25, 1, 3 * cores)).rdd.getNumPartitions() == 2
