@@ -10,6 +10,7 @@ from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import functions as F
 
 from docrisk import schema as S
+from docrisk.operators import boosting
 from docrisk.operators import models as M
 from docrisk.operators.search import ParzenSearch, Range, confusion_by_rounds, confusion_by_size
 from docrisk.plans import tuning
@@ -47,6 +48,21 @@ def test_first_rounds_are_the_model_of_fewer_rounds(spark, tmp_path):
         assert counts == tuning.confusion(M.scored(M.boosted(rounds, 0.3, 3, 1.0).fit(train), test, threshold=threshold))
 
 
+def test_models_grown_together_are_those_fitted_alone(spark):
+    rng = random.Random(3)
+    rows = [(i, *(x := [rng.randrange(n) for n in (40, 7, 2, 1)]), i % 3, int(x[0] * (x[1] - 2) + 20 * rng.gauss(0, 1) > 30)) for i in range(900)]
+    data = spark.createDataFrame(rows, f"{S.KEY} long, a long, b long, c long, d long, part long, {S.LABEL} long").coalesce(2).cache()
+    vectors = M.assemble(data, list("abcd")).withColumn("weight", F.when(F.col(S.LABEL) == 1, 3.0).otherwise(1.0))
+    settings = [boosting.Boosting(frozenset({0, 1, 2} - {part}), 13, 0.3, depth, weight=3.0) for part, depth in ((0, 3), (1, 2), (2, 4))]
+    binned = boosting.binned_rows(data, list("abcd"), "part")
+    found = boosting.judge(binned, boosting.grow(binned, settings), [frozenset([part]) for part in range(3)], [1, 6, 13], (0.3, 0.5))
+    for part, (own, cases) in enumerate(zip(settings, found)):
+        train, test = vectors.filter(F.col("part") != part), vectors.filter(F.col("part") == part)
+        for (rounds, threshold), counts in cases.items():
+            alone = M.boosted(rounds, 0.3, own.depth, 1.0, weight_col="weight").fit(train)
+            assert counts == tuning.confusion(M.scored(alone, test, threshold=threshold))
+
+
 def test_part_of_a_forest_is_a_smaller_forest(spark, tmp_path):
     rng = random.Random(5)
     rows = [(i, *(x := [rng.gauss(0, 1) for _ in range(3)]), int(x[0] * x[1] + 0.5 * rng.gauss(0, 1) > 0)) for i in range(600)]
