@@ -54,7 +54,7 @@ def test_models_grown_together_are_those_fitted_alone(spark):
     data = spark.createDataFrame(rows, f"{S.KEY} long, a long, b long, c long, d long, part long, {S.LABEL} long").coalesce(2).cache()
     vectors = M.assemble(data, list("abcd")).withColumn("weight", F.when(F.col(S.LABEL) == 1, 3.0).otherwise(1.0))
     settings = [boosting.Boosting(frozenset({0, 1, 2} - {part}), 13, 0.3, depth, weight=3.0) for part, depth in ((0, 3), (1, 2), (2, 4))]
-    binned = boosting.binned_rows(data, list("abcd"), "part")
+    binned = boosting.binned_rows(data, list("dabc"), "part")
     found = boosting.judge(binned, boosting.grow(binned, settings), [frozenset([part]) for part in range(3)], [1, 6, 13], (0.3, 0.5))
     for part, (own, cases) in enumerate(zip(settings, found)):
         train, test = vectors.filter(F.col("part") != part), vectors.filter(F.col("part") == part)
@@ -63,6 +63,16 @@ def test_models_grown_together_are_those_fitted_alone(spark):
             assert counts == tuning.confusion(M.scored(alone, test, threshold=threshold))
 
 
+def test_rows_that_are_not_learned_do_not_move_a_model(spark):
+    rng = random.Random(4)
+    rows = [(x := rng.random(), i % 2, int(x + 0.2 * rng.gauss(0, 1) > 0.5)) for i in range(400)]
+    data = spark.createDataFrame(rows, f"a double, part long, {S.LABEL} long").coalesce(1)
+    moved = data.withColumn("a", F.when(F.col("part") == 1, F.col("a") * 1000).otherwise(F.col("a")))
+    grown = [boosting.grow(boosting.binned_rows(d, ["a"], "part", learned=[0]), [boosting.Boosting(frozenset({0}), 2)]) for d in (data, moved)]
+    first, second = ([(t.feature, t.cut, t.values.tolist()) for t in trees] for (trees,) in grown)
+    assert first == second and len(set(first[0][2])) > 4
+
+
 def test_part_of_a_forest_is_a_smaller_forest(spark, tmp_path):
     rng = random.Random(5)
     rows = [(i, *(x := [rng.gauss(0, 1) for _ in range(3)]), int(x[0] * x[1] + 0.5 * rng.gauss(0, 1) > 0)) for i in range(600)]
