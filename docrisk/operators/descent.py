@@ -1,4 +1,4 @@
-"""Networks fitted by passes over blocks of rows.
+"""Networks and kernel machines fitted by passes over blocks of rows.
 
 Training rows are cut into 32-bit matrices once, which stay with the executors.
 A pass sums the loss and its gradient over all blocks with NumPy; the driver only
@@ -22,6 +22,8 @@ from docrisk import schema as S
 
 # Rows whose layer outputs fit in a core's cache.
 ROWS_AT_ONCE = 1_024
+# The hinge loss is rounded off over this width, so that it has a gradient everywhere.
+ROUNDED = 0.05
 
 Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
@@ -158,3 +160,44 @@ def network(train: DataFrame, test: DataFrame, features: list[str], hidden: tupl
     layers = _layers(minimise(loss, start, steps), sizes)
     rows.unpersist()
     return scored_by(test, features, lambda x: np.exp(_forward(x, layers)[-1][:, 1]))
+
+
+# --- support vector machine -----------------------------------------------------
+
+
+def kernel_margins(
+    train: DataFrame, features: list[str], gamma: float, C: float = 1.0, dims: int = 256, seed: int = 42, steps: int = 200
+) -> Callable[[np.ndarray], np.ndarray]:
+    """The margin function of a support vector machine with balanced class weights.
+
+    Its kernel exp(-gamma |x - y|^2) is the inner product of sqrt(2/D) cos(x W + b)
+    with W ~ N(0, 2 gamma), b ~ U(0, 2 pi), nearly (Rahimi and Recht 2007). These
+    wide rows are made anew in each pass and never stored."""
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(len(features), dims)).astype(np.float32)
+    b = rng.uniform(0.0, 2 * math.pi, size=dims).astype(np.float32)
+    rows, counts = blocks(train, features)
+    n = max(counts.sum(), 1)
+    weigh = n / (2.0 * np.maximum(counts, 1))
+
+    def wide(x: np.ndarray) -> np.ndarray:
+        return np.float32(math.sqrt(2.0 / dims)) * np.cos(x @ w + b)
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        inner, offset = weights[:-1].astype(np.float32), weights[-1]
+
+        def of(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+            z, side = wide(x), np.where(y == 1, 1.0, -1.0)
+            short = np.maximum(1 - side * (z @ inner + offset), 0)
+            missed = np.where(short < ROUNDED, short**2 / (2 * ROUNDED), short - ROUNDED / 2)
+            push = -side * weigh[y] * np.minimum(short / ROUNDED, 1)
+            return np.concatenate([[weigh[y] @ missed], push.astype(np.float32) @ z, [push.sum()]])
+
+        found = summed(rows, of, 1 + len(weights)) / n
+        # Only the offset is free of the penalty 1 / (2 C n) on squared weights.
+        pulled = np.append(weights[:-1], 0.0) / (C * n)
+        return found[0] + pulled @ weights / 2, found[1:] + pulled
+
+    found = minimise(loss, np.zeros(dims + 1), steps)
+    rows.unpersist()
+    return lambda x: wide(x) @ found[:-1].astype(np.float32) + found[-1]

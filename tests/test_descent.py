@@ -1,4 +1,4 @@
-"""Networks that are fitted by passes over blocks of rows."""
+"""Networks and kernel machines that are fitted by passes over blocks of rows."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def test_minimum_of_a_narrow_valley():
     assert np.allclose(descent.minimise(valley, np.array([-1.2, 1.0])), [1, 1], atol=1e-3)
 
 
-@pytest.mark.parametrize("fit", [M.mlp])
+@pytest.mark.parametrize("fit", [M.mlp, M.kernel_svm])
 def test_curved_bounds_are_learned_from_narrow_blocks(rings, fit):
     train, test = rings.filter(F.col(S.KEY) % 4 != 0), rings.filter(F.col(S.KEY) % 4 == 0)
     found = fit(train, test, ["a", "b"]).toPandas()
